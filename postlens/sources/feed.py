@@ -72,7 +72,7 @@ def stream_source(spark: SparkSession, fmt: str = "kafka", options: Mapping[str,
 def file_stream(
     spark: SparkSession,
     path: str,
-    schema: str,
+    schema,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     glob: str | None = None,
