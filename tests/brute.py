@@ -80,3 +80,43 @@ def tag(texts, ranked):
                 out.append((ph, rank, f))
                 break
     return out
+
+
+def epoch_seconds(ms_text):
+    """The event-time rule on one value: whole seconds or None."""
+    if ms_text is None:
+        return None
+    s = ms_text.strip(" \t\n\x0b\f\r")
+    m = re.fullmatch(r"([0-9]+)(\.[0-9]+)?", s)
+    if not m:
+        return None
+    secs = int(m.group(1)) // 1000
+    return secs if secs <= 253402300799 else None
+
+
+def replay_counts(batches, width=60, delay=60):
+    """Append-mode window counts of a list of micro-batches of event seconds.
+
+    Returns ({window_start: count} emitted, [(batch, secs, window_start, watermark)] dropped).
+    """
+    mark = None
+    state = defaultdict(int)
+    dropped = []
+    seen_max = None
+    for k, batch in enumerate(batches):
+        w = 0 if seen_max is None else seen_max - delay
+        for s in batch:
+            if s is None:
+                continue
+            start = s - s % width
+            if start + width <= w:
+                dropped.append((k, s, start, w))
+            else:
+                state[start] += 1
+        times = [s for s in batch if s is not None]
+        if times:
+            seen_max = max(times) if seen_max is None else max(seen_max, max(times))
+        mark = w
+    final = 0 if seen_max is None else seen_max - delay
+    emitted = {st: c for st, c in state.items() if st + width <= final}
+    return emitted, dropped
