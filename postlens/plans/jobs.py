@@ -22,7 +22,11 @@ from postlens.sources.store import TableStore
 from postlens.sources.tables import read_table
 
 REVIEW_STATS_SCHEMA = "phrases string, mean float, sd float, count int, cov float"
-REVIEW_STATS_ORDER = (F.col("sd").asc(), F.col("count").desc(), F.col("phrases").asc())
+
+
+def review_stats_order() -> list:
+    """The stored ranking order: sd ascending, count descending, phrases."""
+    return [F.col("sd").asc(), F.col("count").desc(), F.col("phrases").asc()]
 
 
 def archive_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +104,7 @@ def highlights_from_store(spark: SparkSession, store, n: int = 10) -> DataFrame:
     """
     stats = store.read(spark, "review_stats")
     review = store.read(spark, "review")
-    ranked = stats.withColumn("rank", F.row_number().over(Window.orderBy(*REVIEW_STATS_ORDER)).cast("int"))
+    ranked = stats.withColumn("rank", F.row_number().over(Window.orderBy(*review_stats_order())).cast("int"))
     per_phrase = review.groupBy("phrases").agg(F.count(F.lit(1)).alias("n_posts"), F.min("text").alias("text"))
     joined = per_phrase.join(F.broadcast(ranked.select("rank", "phrases", "count")), "phrases")
     return joined.select("rank", "phrases", "count", "n_posts", "text").orderBy("rank").limit(n)
