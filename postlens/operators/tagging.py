@@ -56,12 +56,16 @@ def tag_posts(
     """
     by_rank = {rank: phrase for rank, phrase in phrases}
     folded = posts.where(F.col(text_col).isNotNull()).select(*keep, fold_text(F.col(text_col)).alias("_folded"))
-    tagged = folded.select(*keep, "_folded", best_match_rank(F.col("_folded"), list(by_rank.items())).alias("rank"))
+    rank = best_match_rank(F.col("_folded"), list(by_rank.items()))
     lookup = F.create_map(*[x for r, p in sorted(by_rank.items()) for x in (F.lit(r), F.lit(p))]) if by_rank else None
+    hit = F.struct(rank.cast("int").alias("rank"), F.col("_folded").alias("text"))
+    # Matches leave through a generator rather than a filter on the rank: a
+    # filter would be pushed below the projection and re-fold the text for
+    # every phrase, while a generator reads the folded column once.
+    matches = F.filter(F.array(hit), lambda h: h["rank"].isNotNull())
+    found = folded.select(*keep, F.inline(matches))
     phrase_col = F.element_at(lookup, F.col("rank")) if lookup is not None else F.lit(None).cast("string")
-    return tagged.where(F.col("rank").isNotNull()).select(
-        *keep, phrase_col.alias("phrases"), F.col("rank").cast("int").alias("rank"), F.col("_folded").alias("text")
-    )
+    return found.select(*keep, phrase_col.alias("phrases"), "rank", "text")
 
 
 def review_highlights(

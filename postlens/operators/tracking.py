@@ -81,5 +81,7 @@ def track_phrases(
 ) -> DataFrame:
     """One row ``(rule_id, *keep)`` per matching pair of post and rule."""
     words = F.array_distinct(track_words(F.col(text_col)))
-    matched = posts.where(F.col(text_col).isNotNull()).select(*keep, matched_rules(words, rules).alias("_rules"))
-    return matched.select(F.explode("_rules").alias("rule_id"), *keep)
+    # The word array is its own column, read by the generator below, so it is
+    # computed once per post rather than once per rule word.
+    split = posts.where(F.col(text_col).isNotNull()).select(*keep, words.alias("_words"))
+    return split.select(F.explode(matched_rules(F.col("_words"), rules)).alias("rule_id"), *keep)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.json import is_object, parse_post, post_columns, utf8_text
+from postlens.functions.plan import fence
 
 DECODED_COLUMNS = ("id", "id_str", "created_at", "text", "lang", "timestamp_ms", "user_id_str")
 FEED_SCHEMA = (
@@ -30,7 +31,7 @@ def decode_posts(messages: DataFrame, keep: tuple[str, ...] = ("partition", "off
     """
     parsed = messages.select(*keep, parse_post(utf8_text(F.col("value"))).alias("_p"))
     fields = post_columns(F.col("_p"))
-    return parsed.select(*keep, *[fields[c] for c in DECODED_COLUMNS])
+    return fence(parsed.select(*keep, *[fields[c] for c in DECODED_COLUMNS]))
 
 
 def decode_with_validity(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -43,12 +44,14 @@ def decode_with_validity(messages: DataFrame, keep: tuple[str, ...] = ("partitio
         parse_post(text).alias("_p"),
     )
     fields = post_columns(F.col("_p"))
-    return parsed.select(
-        *keep,
-        "value",
-        "_utf8_ok",
-        is_object(F.col("_p")).alias("_is_object"),
-        *[fields[c] for c in DECODED_COLUMNS],
+    return fence(
+        parsed.select(
+            *keep,
+            "value",
+            "_utf8_ok",
+            is_object(F.col("_p")).alias("_is_object"),
+            *[fields[c] for c in DECODED_COLUMNS],
+        )
     )
 
 

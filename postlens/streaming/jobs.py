@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.json import utf8_text
+from postlens.functions.plan import fence
 from postlens.functions.time import event_time, local_time
 from postlens.operators import collocations as col_ops
 from postlens.operators import counts, tagging, tracking
@@ -49,7 +50,8 @@ def minute_counts(
 
 def timed_posts(posts: DataFrame) -> DataFrame:
     """Decoded posts (with ``timestamp_ms``) that have a usable event time."""
-    return posts.withColumn("event_time", event_time(F.col("timestamp_ms"))).where(F.col("event_time").isNotNull())
+    timed = fence(posts.withColumn("event_time", event_time(F.col("timestamp_ms"))))
+    return timed.where(F.col("event_time").isNotNull())
 
 
 def count_messages_from_posts(posts: DataFrame, width: str = WIDTH, delay: str = DELAY) -> DataFrame:
