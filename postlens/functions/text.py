@@ -52,9 +52,33 @@ def _not_stopword(piece: Column, stopwords: list[str]) -> Column:
     return ~piece.isin(stopwords)
 
 
+# A chunk that starts with http or @ right after whitespace (group 1, kept
+# whole), or a run of punctuation (replaced by a space).
+_WS_CHARS = r" \t\n\x0B\f\r"
+PROTECTED_OR_PUNCT = rf"((?<![^{_WS_CHARS}])(?:http|@)[^{_WS_CHARS}]*+)|[\x21-\x26\x28-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]++"
+
+
 def tokens(text: Column | str, stopwords: Iterable[str] = ()) -> Column:
     """Ordered tokens of a post, as ``array<string>``.
 
+    One regex pass blanks out punctuation everywhere except in protected
+    chunks, then the text splits on whitespace and stop words are dropped.
+    That equals the chunk-by-chunk rule whenever no stop word starts with
+    ``http`` or ``@`` (so the stop-list exemption of protected tokens cannot
+    matter); otherwise the chunk-by-chunk form is used.
+    """
+    stop = sorted(set(stopwords))
+    if any(w.startswith(PROTECTED_PREFIXES) for w in stop):
+        return chunked_tokens(text, stop)
+    folded = F.regexp_replace(fold_text(text), APOSTROPHE_S, "")
+    spaced = F.regexp_replace(folded, PROTECTED_OR_PUNCT, "$1 ")
+    found = F.filter(F.split(spaced, ASCII_WS + "+"), lambda t: (t != "") & _not_stopword(t, stop))
+    return F.coalesce(found, F.array().cast("array<string>"))
+
+
+def chunked_tokens(text: Column | str, stopwords: Iterable[str] = ()) -> Column:
+    """Ordered tokens of a post, as ``array<string>``, chunk by chunk.
+
     Fold the text, split it on ASCII whitespace and drop apostrophes.  A
     chunk that then starts with ``http`` or ``@`` is one token as it
     stands; any other chunk splits at punctuation, and each non-empty piece

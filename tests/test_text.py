@@ -71,3 +71,18 @@ def test_load_stopwords_trims_and_adds(spark, sf001):
     assert {"target", "gt", "rt", "amp"} <= words
     assert "" not in words
     assert all(w == w.strip(" \t\r\n") for w in words)
+
+
+def test_single_pass_tokens_equal_chunked_rule(spark, data_dir):
+    from postlens.functions.text import chunked_tokens
+
+    odd = spark.read.parquet(f"{data_dir}/odd/posts.parquet").select("text")
+    for stop in (STOP, []):
+        assert odd.where(tokens("text", stop) != chunked_tokens("text", stop)).count() == 0
+
+
+def test_protected_stopword_uses_chunk_rule(spark):
+    # A custom stop list with a word that looks like a protected token.
+    df = _frame(spark, ["@amy says hi x-@amy", "http go"])
+    got = [r["t"] for r in df.orderBy("i").select(tokens(F.col("text"), ["@amy", "http"]).alias("t")).collect()]
+    assert got == [["@amy", "says", "hi", "x"], ["http", "go"]]
