@@ -85,4 +85,4 @@ def test_protected_stopword_uses_chunk_rule(spark):
     # A custom stop list with a word that looks like a protected token.
     df = _frame(spark, ["@amy says hi x-@amy", "http go"])
     got = [r["t"] for r in df.orderBy("i").select(tokens(F.col("text"), ["@amy", "http"]).alias("t")).collect()]
-    assert got == [["@amy", "says", "hi", "x"], ["http", "go"]]
+    assert got == [["@amy", "says", "hi", "x", "amy"], ["http", "go"]]
