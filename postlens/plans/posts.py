@@ -165,3 +165,27 @@ def keyed_messages(spark: SparkSession, root: str) -> DataFrame:
     """Posts shaped as keyed messages: author id as key, post id as value."""
     posts = _posts(spark, root)
     return posts.select(F.col("user.id_str").cast("string").alias("key"), F.col("id_str").cast("string").alias("value"))
+
+
+# Keyed messages, in DuckDB SQL over a view ``posts``.
+KEYED_MESSAGES_SQL = """
+SELECT "user".id_str AS key, id_str AS value FROM posts
+"""
+
+# Folded post text, in DuckDB SQL over a view ``posts``.
+FOLD_TEXT_SQL = r"""
+SELECT id_str, lower(regexp_replace(text, '[^\x00-\x7F]', '', 'g')) AS text
+FROM posts
+WHERE text IS NOT NULL
+"""
+
+# The default stop-word list plus the extra words, in DuckDB SQL over a view
+# ``stopword_lines``.
+LOAD_STOPWORDS_SQL = """
+SELECT DISTINCT word FROM (
+    SELECT trim(entry, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS word
+    FROM (SELECT unnest(string_split(line, ',')) AS entry FROM stopword_lines WHERE file_name = 'stop-words.csv')
+    UNION ALL
+    SELECT unnest(['target', 'gt', 'rt', 'amp'])
+) WHERE word <> ''
+"""
