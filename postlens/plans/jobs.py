@@ -135,7 +135,12 @@ def compact_archive(archive_lines: DataFrame, path: str) -> None:
         utc_date(secs).alias("post_date"),
         F.col("file_name").alias("source_file"),
     )
-    posts.where(F.col("id_str").isNotNull()).write.mode("overwrite").partitionBy("post_date").parquet(path)
+    # Range partitioning on (date, id) gives each task a slice of one or two
+    # dates: few, large files per date, and a busy date spread over tasks.
+    kept = posts.where(F.col("id_str").isNotNull())
+    n = int(archive_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = kept.repartitionByRange(n, "post_date", "id_str")
+    kept.write.mode("overwrite").partitionBy("post_date").parquet(path)
 
 
 def archive_compaction(spark: SparkSession, root: str) -> DataFrame:

@@ -134,9 +134,24 @@ def late_record_handler(out_path: str, progress_path: str, width_s: int = 60, de
     """foreachBatch handler listing the records the count job drops as late.
 
     It tracks the same watermark as the count job: the largest event time of
-    earlier batches minus the delay (the epoch at first), kept per batch id
-    in ``progress_path`` so replays and restarts see the same value.
+    earlier batches minus the delay (the epoch at first).  The running
+    maximum is held between batches and also written per batch id to
+    ``progress_path``, which is read only after a restart or a replay.
     """
+    held: dict = {}
+
+    def earlier_max(spark, batch_id: int):
+        if held.get("batch") == batch_id - 1:
+            return held["max"]
+        try:
+            return (
+                spark.read.parquet(progress_path)
+                .where(F.col("batch_id") < batch_id)
+                .agg(F.max("max_time").alias("m"))
+                .collect()[0]["m"]
+            )
+        except AnalysisException:
+            return None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -147,22 +162,21 @@ def late_record_handler(out_path: str, progress_path: str, width_s: int = 60, de
             F.window("event_time", f"{width_s} seconds").alias("w"),
         ).persist()
         try:
-            try:
-                prev = (
-                    spark.read.parquet(progress_path)
-                    .where(F.col("batch_id") < batch_id)
-                    .agg(F.max("max_time").alias("m"))
-                    .collect()[0]["m"]
-                )
-            except AnalysisException:
-                prev = None
+            prev = earlier_max(spark, batch_id)
             mark = F.timestamp_seconds(F.lit(0)) if prev is None else F.lit(prev) - F.expr(f"INTERVAL {delay_s} SECONDS")
-            late = timed.where(F.col("w.end") <= mark).select(
-                "partition", "offset", "event_time", F.col("w.start").alias("window_start"), mark.alias("watermark")
-            )
-            late.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
-            top = timed.agg(F.max("event_time").alias("max_time"))
-            top.write.mode("overwrite").parquet(f"{progress_path}/batch_id={batch_id}")
+            is_late = F.col("w.end") <= mark
+            summary = timed.agg(F.max("event_time").alias("m"), F.count_if(is_late).alias("late")).collect()[0]
+            if summary["late"]:
+                late = timed.where(is_late).select(
+                    "partition", "offset", "event_time", F.col("w.start").alias("window_start"), mark.alias("watermark")
+                )
+                late.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+            running = max([t for t in (prev, summary["m"]) if t is not None], default=None)
+            if summary["m"] is not None:
+                spark.createDataFrame([(running,)], "max_time timestamp").write.mode("overwrite").parquet(
+                    f"{progress_path}/batch_id={batch_id}"
+                )
+            held.update(batch=batch_id, max=running)
         finally:
             timed.unpersist()
 

@@ -7,12 +7,47 @@ repeats output.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+# Shuffle partitions of a new stateful query: window state is small after
+# map-side combining, and each partition is a state-store task per trigger.
+STATE_PARTITIONS = 4
+
+
+@contextmanager
+def query_partitions(df: DataFrame, n: int | None) -> Iterator[None]:
+    """Start queries inside with ``n`` shuffle (state) partitions and the
+    single-stateful-operator mode.
+
+    Every job here has at most one stateful operator.  In that mode Spark
+    drops a late row by the watermark of the row's own micro-batch (with
+    chained stateful operators it would use the previous batch's), which is
+    how the jobs define lateness.  A streaming query copies the session
+    settings when it starts and keeps the partition count in its
+    checkpoint, so the session is restored right after.
+    """
+    conf = df.sparkSession.conf
+    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+    if n is not None:
+        settings["spark.sql.shuffle.partitions"] = str(n)
+    old = {k: conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                conf.unset(k)
+            else:
+                conf.set(k, v)
+
+
 def _trigger(writer, trigger: Mapping[str, object] | None):
     if trigger:
         return writer.trigger(**trigger)
@@ -27,6 +62,7 @@ def start(
     path: str | None = None,
     options: Mapping[str, str] | None = None,
     trigger: Mapping[str, object] | None = None,
+    partitions: int | None = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start ``df`` into a sink.
 
@@ -38,7 +74,8 @@ def start(
     if options:
         writer = writer.options(**options)
     writer = _trigger(writer, trigger)
-    return writer.start(path) if path else writer.start()
+    with query_partitions(df, partitions):
+        return writer.start(path) if path else writer.start()
 
 
 def start_batches(
@@ -47,10 +84,12 @@ def start_batches(
     checkpoint: str,
     mode: str = "append",
     trigger: Mapping[str, object] | None = None,
+    partitions: int | None = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start ``df`` with a per-micro-batch handler (``foreachBatch``)."""
     writer = df.writeStream.foreachBatch(handler).outputMode(mode).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    with query_partitions(df, partitions):
+        return _trigger(writer, trigger).start()
 
 
 def overwrite_table(path: str) -> Callable[[DataFrame, int], None]:

@@ -177,3 +177,22 @@ def test_keyed_messages(spark, sf001):
     got = Counter((r["key"], r["value"]) for r in P.keyed_messages(spark, sf001).collect())
     exp = Counter((u["id_str"] if u is not None else None, i) for u, i in zip(pdf.user, pdf.id_str))
     assert got == exp
+
+
+def test_distinct_authors_within_bound(spark, sf001, feed_pdf):
+    exact = {}
+    for value in feed_pdf.value:
+        _, obj = _decode(value)
+        s = brute.epoch_seconds(_s(obj, "timestamp_ms"))
+        if s is None:
+            continue
+        user = obj.get("user")
+        uid = _s(user, "id_str") if isinstance(user, dict) else None
+        exact.setdefault(_minute(s), set())
+        if uid is not None:
+            exact[_minute(s)].add(uid)
+    got = {int(r["start"].replace(tzinfo=UTC).timestamp()): r["authors"]
+           for r in FQ.approx_distinct_authors_per_minute(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    for k, users in exact.items():
+        assert abs(got[k] - len(users)) <= 0.05 * len(users)
