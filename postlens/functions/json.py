@@ -66,3 +66,18 @@ def post_columns(parsed: Column) -> dict[str, Column]:
 def utf8_text(value: Column) -> Column:
     """Bytes decoded as UTF-8, invalid sequences replaced by U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))
+
+
+# The canonical post: the archived and streamed layouts merged, all nullable.
+# Coordinates are doubles; entities stay JSON text.
+POST_SCHEMA = (
+    "created_at string, id decimal(38,0), id_str string, text string, source string, truncated boolean, "
+    "in_reply_to_status_id_str string, in_reply_to_user_id_str string, in_reply_to_screen_name string, "
+    "user struct<id_str: string, name: string, screen_name: string, location: string, description: string, "
+    "verified: boolean, followers_count: int, friends_count: int, listed_count: int, favourites_count: int, "
+    "statuses_count: int, created_at: string, utc_offset: int, time_zone: string, geo_enabled: boolean, "
+    "lang: string, profile_image_url_https: string>, "
+    "coordinates struct<coordinates: array<double>, type: string>, retweeted_status struct<id_str: string>, "
+    "is_quote_status boolean, quote_count int, reply_count int, retweet_count int, favorite_count int, "
+    "entities string, favorited boolean, retweeted boolean, lang string, timestamp_ms string"
+)
