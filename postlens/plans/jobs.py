@@ -169,7 +169,9 @@ def documents_tag_posts(spark: SparkSession, root: str, stopwords: list[str] | N
     """Documents tagged with their own top 25 collocations."""
     top = documents_top_collocations(spark, root, stopwords)
     ranked = [(r, p) for r, p, _ in tagging.ranked_phrases(top)]
-    return tagging.tag_posts(_documents(spark, root), ranked, keep=("doc_id",))
+    docs = _documents(spark, root)
+    docs = col_ops._parallel(docs, col_ops.default_parallelism(docs))
+    return tagging.tag_posts(docs, ranked, keep=("doc_id",))
 
 
 def _post_pairs(spark: SparkSession, root: str) -> DataFrame:
