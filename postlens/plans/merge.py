@@ -32,18 +32,22 @@ class PairStatsTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._rows: list | None = None
 
     def _ledger(self) -> list:
-        try:
-            return self.spark.read.parquet(f"{self.path}/ledger").collect()
-        except AnalysisException:
-            return []
+        """Ledger rows (one per merged date), read once and then kept current."""
+        if self._rows is None:
+            try:
+                self._rows = [(r["day"], r["version"]) for r in self.spark.read.parquet(f"{self.path}/ledger").collect()]
+            except AnalysisException:
+                self._rows = []
+        return self._rows
 
     def merged_dates(self) -> set[dt.date]:
-        return {r["day"] for r in self._ledger()}
+        return {day for day, _ in self._ledger()}
 
     def version(self) -> int:
-        return max((r["version"] for r in self._ledger()), default=0)
+        return max((v for _, v in self._ledger()), default=0)
 
     def read(self) -> DataFrame:
         v = self.version()
@@ -66,6 +70,7 @@ class PairStatsTable:
         self.spark.createDataFrame([(day, v + 1)], "day date, version int").write.mode("append").parquet(
             f"{self.path}/ledger"
         )
+        self._ledger().append((day, v + 1))
         return True
 
     def stats(self) -> DataFrame:
