@@ -39,3 +39,9 @@ def sf001(data_dir):
 @pytest.fixture(scope="session")
 def sf0001(data_dir):
     return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def any_root(data_dir, request):
+    """A scale with clean keys and the small table with nulls and repeats."""
+    return os.path.join(data_dir, request.param)

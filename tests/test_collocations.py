@@ -65,10 +65,10 @@ def test_exact_ties_order_by_count_then_phrase(spark):
     assert [r["phrases"] for r in ranked] == ["e f", "c d", "a b"]
 
 
-def test_top_collocations_match_brute_force(spark, sf001):
-    got = [(r["rank"], r["phrases"], r["count"]) for r in P.top_collocations(spark, sf001).collect()]
-    stop = {r["word"] for r in P.load_stopwords(spark, sf001).collect()}
-    texts = list(pd.read_parquet(f"{sf001}/posts.parquet").text)
+def test_top_collocations_match_brute_force(spark, any_root):
+    got = [(r["rank"], r["phrases"], r["count"]) for r in P.top_collocations(spark, any_root).collect()]
+    stop = {r["word"] for r in P.load_stopwords(spark, any_root).collect()}
+    texts = list(pd.read_parquet(f"{any_root}/posts.parquet").text)
     exp = [(r, p, n) for r, p, _, _, n in brute.top(texts, stop)]
     assert got == exp
 
@@ -81,10 +81,10 @@ def test_signed_collocations_match_brute_force(spark, sf001):
     assert got == exp
 
 
-def test_pair_stats_match_brute_force(spark, sf001):
-    got = {r["phrases"]: (r["count"], r["mean"], r["sd"]) for r in P.pair_stats(spark, sf001).collect()}
-    stop = {r["word"] for r in P.load_stopwords(spark, sf001).collect()}
-    exp = brute.stats(list(pd.read_parquet(f"{sf001}/posts.parquet").text), stop)
+def test_pair_stats_match_brute_force(spark, any_root):
+    got = {r["phrases"]: (r["count"], r["mean"], r["sd"]) for r in P.pair_stats(spark, any_root).collect()}
+    stop = {r["word"] for r in P.load_stopwords(spark, any_root).collect()}
+    exp = brute.stats(list(pd.read_parquet(f"{any_root}/posts.parquet").text), stop)
     assert set(got) == set(exp)
     for ph, (n, mean, var) in exp.items():
         assert got[ph][0] == n
@@ -92,19 +92,19 @@ def test_pair_stats_match_brute_force(spark, sf001):
         assert got[ph][2] == pytest.approx(float(var) ** 0.5, abs=1e-12)
 
 
-def test_tags_and_highlights_match_brute_force(spark, sf001):
-    pdf = pd.read_parquet(f"{sf001}/posts.parquet")
-    top = P.top_collocations(spark, sf001).collect()
+def test_tags_and_highlights_match_brute_force(spark, any_root):
+    pdf = pd.read_parquet(f"{any_root}/posts.parquet")
+    top = P.top_collocations(spark, any_root).collect()
     ranked = [(r["rank"], r["phrases"]) for r in top]
     exp = sorted(brute.tag(list(pdf.text), ranked))
-    got = sorted((r["phrases"], r["rank"], r["text"]) for r in P.tag_posts(spark, sf001).collect())
+    got = sorted((r["phrases"], r["rank"], r["text"]) for r in P.tag_posts(spark, any_root).collect())
     assert got == exp
-    hl = {r["phrases"]: r for r in P.review_highlights(spark, sf001).collect()}
+    hl = {r["phrases"]: r for r in P.review_highlights(spark, any_root).collect()}
     per = {}
     for ph, rank, _ in exp:
         per[ph] = per.get(ph, 0) + 1
     assert {p: r["n_posts"] for p, r in hl.items()} == per
-    top10 = P.top_highlights(spark, sf001).collect()
+    top10 = P.top_highlights(spark, any_root).collect()
     assert [r["rank"] for r in top10] == sorted(r["rank"] for r in hl.values())[:10]
 
 

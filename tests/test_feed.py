@@ -53,9 +53,9 @@ def test_decode_posts(spark, sf001, feed_pdf):
         assert (row["id"] is None) == (not isinstance(ident, int) or isinstance(ident, bool))
 
 
-def test_event_time(spark, sf001):
-    pdf = pd.read_parquet(f"{sf001}/posts.parquet")
-    got = Counter((r["id_str"], r["event_time"], r["local_time"]) for r in P.event_time(spark, sf001).collect())
+def test_event_time(spark, any_root):
+    pdf = pd.read_parquet(f"{any_root}/posts.parquet")
+    got = Counter((r["id_str"], r["event_time"], r["local_time"]) for r in P.event_time(spark, any_root).collect())
     exp = Counter()
     for i, t in zip(pdf.id_str, pdf.timestamp_ms):
         s = brute.epoch_seconds(t)
@@ -88,12 +88,12 @@ def _words(text):
     return {w for w in re.split(r"[^a-z0-9']+", text.lower()) if w}
 
 
-def test_track_keyword_and_rules(spark, sf001):
-    pdf = pd.read_parquet(f"{sf001}/posts.parquet")
-    got = Counter(r["id_str"] for r in P.track_keyword(spark, sf001).collect())
+def test_track_keyword_and_rules(spark, any_root):
+    pdf = pd.read_parquet(f"{any_root}/posts.parquet")
+    got = Counter(r["id_str"] for r in P.track_keyword(spark, any_root).collect())
     exp = Counter(i for i, t in zip(pdf.id_str, pdf.text) if t is not None and "target" in _words(t))
     assert got == exp
-    rules = pd.read_parquet(f"{sf001}/track_rules.parquet")
+    rules = pd.read_parquet(f"{any_root}/track_rules.parquet")
     parsed = []
     for rid, track, active in zip(rules.rule_id, rules.track, rules.active):
         if active:
@@ -107,7 +107,7 @@ def test_track_keyword_and_rules(spark, sf001):
         for rid, alts in parsed:
             if any(a <= w for a in alts):
                 exp_pairs[(rid, i)] += 1
-    got_pairs = Counter((r["rule_id"], r["id_str"]) for r in P.track_phrases(spark, sf001).collect())
+    got_pairs = Counter((r["rule_id"], r["id_str"]) for r in P.track_phrases(spark, any_root).collect())
     assert got_pairs == exp_pairs
 
 
@@ -135,8 +135,8 @@ def test_feed_quarantine(spark, sf001, feed_pdf):
     assert got == exp
 
 
-def test_archive_quarantine_and_scan(spark, sf001):
-    lines = pd.read_parquet(f"{sf001}/archive_lines.parquet")
+def test_archive_quarantine_and_scan(spark, any_root):
+    lines = pd.read_parquet(f"{any_root}/archive_lines.parquet")
     closed = lines[lines.file_name.str.fullmatch(r".*\.[^/]{13}")]
     exp, scan = {}, Counter()
     for f, n, line in zip(closed.file_name, closed.line_no, closed.line):
@@ -159,9 +159,9 @@ def test_archive_quarantine_and_scan(spark, sf001):
             t = _s(obj, "timestamp_ms")
             if t is None or not re.fullmatch(r"[0-9]+", t.strip(" \t\n\x0b\f\r")):
                 exp[(f, n)] = "bad_time"
-    got = {(r["file_name"], r["line_no"]): r["reason"] for r in FQ.archive_line_quarantine(spark, sf001).collect()}
+    got = {(r["file_name"], r["line_no"]): r["reason"] for r in FQ.archive_line_quarantine(spark, any_root).collect()}
     assert got == exp
-    got_scan = Counter((r["id_str"], r["text"], r["corrupt"]) for r in J.scan_posts_json(spark, sf001).collect())
+    got_scan = Counter((r["id_str"], r["text"], r["corrupt"]) for r in J.scan_posts_json(spark, any_root).collect())
     assert got_scan == scan
 
 
