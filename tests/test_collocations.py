@@ -9,7 +9,8 @@ from postlens.plans import posts as P
 from tests import brute
 from tests.test_text import STOP
 
-# The worked collocation cases: statistics from posts 1-6, tags for all.
+# Worked collocation cases, made up for the test: statistics come from
+# posts 1-6, tags are checked for all of them.
 POSTS = [
     (1, "black friday sale"),
     (2, "black friday sale"),
