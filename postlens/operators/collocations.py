@@ -48,6 +48,11 @@ def default_parallelism(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
+def post_text(posts: DataFrame, keep: Sequence[str] = ("id_str",), text_col: str = "text") -> DataFrame:
+    """The kept columns and ``text`` of posts whose text is not null."""
+    return posts.where(F.col(text_col).isNotNull()).select(*keep, F.col(text_col).alias("text"))
+
+
 def tokenize_posts(
     posts: DataFrame,
     stopwords: Iterable[str],
@@ -110,6 +115,23 @@ def pair_stats(pairs: DataFrame) -> DataFrame:
     return with_stats(pair_moments(pairs)).select("phrases", "w1", "w2", "count", "mean", "sd", "cov")
 
 
+def varying_pairs(stats: DataFrame) -> DataFrame:
+    """Pairs whose distance varies (sd > 0): drops pairs seen once or always
+    at one distance.  Exact, from the distance range."""
+    return stats.where(F.col("max_d") > F.col("min_d"))
+
+
+def review_stats_table(top: DataFrame) -> DataFrame:
+    """A ranked top table narrowed to the stored review_stats types."""
+    return top.select(
+        "phrases",
+        F.col("mean").cast("float").alias("mean"),
+        F.col("sd").cast("float").alias("sd"),
+        F.col("count").cast("int").alias("count"),
+        F.col("cov").cast("float").alias("cov"),
+    )
+
+
 def _with_variance_key(df: DataFrame) -> tuple[DataFrame, list[str]]:
     """Exact ordering key of the variance (n*s2 - s1^2) / n^2.
 
@@ -147,8 +169,7 @@ def steadiest(stats: DataFrame, k: int = TOP_K, by: Sequence[str] = ()) -> DataF
     before the exchange, so each task ships at most k rows per group and a
     hot group cannot overload one reducer.
     """
-    varying = stats.where(F.col("max_d") > F.col("min_d"))
-    keyed, key_names = _with_variance_key(varying)
+    keyed, key_names = _with_variance_key(varying_pairs(stats))
     order = ranking_order(key_names)
     if not by:
         top = keyed.orderBy(*order).limit(k)

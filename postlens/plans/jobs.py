@@ -54,13 +54,7 @@ def review_stats_frame(spark: SparkSession, top_rows: list) -> DataFrame:
     """review_stats from the collected top rows, narrowed to the stored types."""
     data = [(r["phrases"], r["mean"], r["sd"], r["count"], r["cov"]) for r in top_rows]
     wide = spark.createDataFrame(data, "phrases string, mean double, sd double, count bigint, cov double")
-    return wide.select(
-        "phrases",
-        F.col("mean").cast("float").alias("mean"),
-        F.col("sd").cast("float").alias("sd"),
-        F.col("count").cast("int").alias("count"),
-        F.col("cov").cast("float").alias("cov"),
-    )
+    return col_ops.review_stats_table(wide)
 
 
 def review_frame(posts: DataFrame, top_rows: list) -> DataFrame:
