@@ -30,7 +30,7 @@ _CHUNKS = 4
 _DEC = "DECIMAL(38,0)"
 
 
-def _parallel(df: DataFrame, min_partitions: int | None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
     """Spread a narrow input (few files or row groups) over more tasks.
 
     Pair generation multiplies rows about fourfold per token, so a scan with
@@ -190,7 +190,7 @@ def top_collocations(
     min_partitions: int | None = None,
 ) -> DataFrame:
     """Posts to their k steadiest collocations: tokens, pairs, moments, rank."""
-    src = _parallel(posts.select(*by, text_col), min_partitions)
+    src = spread(posts.select(*by, text_col), min_partitions)
     toks = tokenize_posts(src, stopwords, text_col=text_col, keep=by)
     pairs = skip_pairs(toks, keep=by, signed=signed)
     return steadiest(with_stats(pair_moments(pairs, by)), k=k, by=by)

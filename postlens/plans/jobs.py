@@ -164,14 +164,14 @@ def documents_tag_posts(spark: SparkSession, root: str, stopwords: list[str] | N
     top = documents_top_collocations(spark, root, stopwords)
     ranked = [(r, p) for r, p, _ in tagging.ranked_phrases(top)]
     docs = _documents(spark, root)
-    docs = col_ops._parallel(docs, col_ops.default_parallelism(docs))
+    docs = col_ops.spread(docs, col_ops.default_parallelism(docs))
     return tagging.tag_posts(docs, ranked, keep=("doc_id",))
 
 
 def _post_pairs(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     posts = read_table(spark, root, "posts").select("text")
-    posts = col_ops._parallel(posts, col_ops.default_parallelism(posts))
+    posts = col_ops.spread(posts, col_ops.default_parallelism(posts))
     stop = default_stopwords(read_table(spark, root, "stopword_lines"))
     return col_ops.skip_pairs(col_ops.tokenize_posts(posts, stop, keep=()), keep=())
 

@@ -90,7 +90,7 @@ def daily_moments(posts: DataFrame, stopwords: list[str], path: str) -> DataFram
     """
     secs = epoch_seconds(F.col("timestamp_ms"))
     timed = posts.select(utc_date(secs).alias("day"), "text").where(F.col("day").isNotNull())
-    timed = col_ops._parallel(timed, col_ops.default_parallelism(timed))
+    timed = col_ops.spread(timed, col_ops.default_parallelism(timed))
     pairs = col_ops.skip_pairs(col_ops.tokenize_posts(timed, stopwords, keep=("day",)), keep=("day",))
     moments = col_ops.pair_moments(pairs, by=("day",)).select(
         "day", F.concat_ws(" ", "w1", "w2").alias("phrases"), "count", "sum_d", "sum_d2"
