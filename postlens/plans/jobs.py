@@ -19,7 +19,7 @@ from postlens.session import new_work_dir, use_utc
 from postlens.sources.archive import closed_lines, scan_posts_json as scan_op
 from postlens.sources.stopwords import default_stopwords
 from postlens.sources.store import TableStore
-from postlens.sources.tables import read_table
+from postlens.sources.tables import read_spread, read_table
 
 REVIEW_STATS_SCHEMA = "phrases string, mean float, sd float, count int, cov float"
 
@@ -32,13 +32,13 @@ def review_stats_order() -> list:
 def archive_posts(spark: SparkSession, root: str) -> DataFrame:
     """Readable posts of the closed archive files (corrupt lines dropped)."""
     use_utc(spark)
-    return scan_op(read_table(spark, root, "archive_lines")).where(~F.col("corrupt"))
+    return scan_op(read_spread(spark, root, "archive_lines")).where(~F.col("corrupt"))
 
 
 def scan_posts_json(spark: SparkSession, root: str) -> DataFrame:
     """Posts read from the closed archive files, one row per non-empty line."""
     use_utc(spark)
-    return scan_op(read_table(spark, root, "archive_lines"))
+    return scan_op(read_spread(spark, root, "archive_lines"))
 
 
 def rank_archive(spark: SparkSession, root: str, posts: DataFrame | None = None) -> list:
@@ -149,7 +149,7 @@ def archive_compaction(spark: SparkSession, root: str) -> DataFrame:
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, "documents").select("doc_id", "text")
+    return read_spread(spark, root, "documents").select("doc_id", "text")
 
 
 def documents_top_collocations(spark: SparkSession, root: str, stopwords: list[str] | None = None) -> DataFrame:

@@ -12,12 +12,12 @@ from postlens.operators import collocations as col_ops
 from postlens.operators import counts, tagging, tracking
 from postlens.session import use_utc
 from postlens.sources.stopwords import default_stopwords, load_stopwords as load_stopwords_op
-from postlens.sources.tables import read_table
+from postlens.sources.tables import read_spread, read_table
 
 
 def _posts(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, "posts")
+    return read_spread(spark, root, "posts")
 
 
 def _stopwords(spark: SparkSession, root: str) -> list[str]:
