@@ -22,11 +22,12 @@ from postlens.functions.pairs import MAX_DISTANCE, skip_pair_array
 from postlens.functions.text import tokens as tokens_expr
 
 TOP_K = 25
-# Decimal digits per exact-key chunk and the number of chunks: the key
-# resolves variances that differ by more than 1e-48, which separates every
-# pair of distinct variances while counts stay below 1e12.
-_CHUNK = 10**12
-_CHUNKS = 4
+# Exact-key digits are base 2^31 with this many after the point: enough to
+# separate any two different variances while counts stay below 1e12.
+_BASE = 2**31
+_CHUNKS = 6
+# Below this count n*n < 2^31, so every digit step fits in a long.
+_SMALL_COUNT = 46341
 _DEC = "DECIMAL(38,0)"
 
 
@@ -135,22 +136,32 @@ def review_stats_table(top: DataFrame) -> DataFrame:
 def _with_variance_key(df: DataFrame) -> tuple[DataFrame, list[str]]:
     """Exact ordering key of the variance (n*s2 - s1^2) / n^2.
 
-    The key is the integer part followed by base-1e12 digit chunks of the
-    fraction, all from exact decimal arithmetic, so pairs with equal
-    variances get identical keys and any two different variances are told
-    apart, whatever floating-point rounding would do.
+    The key is the integer part followed by base-2^31 digits of the
+    fraction, from exact integer arithmetic, so pairs with equal variances
+    get identical keys and any two different variances are told apart,
+    whatever floating-point rounding would do.  Counts below 46341 use long
+    arithmetic; larger counts use decimals with the same digits.
     """
-    out = df.withColumn("_vq", F.expr(f"CAST(count AS {_DEC}) * CAST(count AS {_DEC})")).withColumn(
-        "_vr",
-        F.expr(f"CAST(count AS {_DEC}) * CAST(sum_d2 AS {_DEC}) - CAST(sum_d AS {_DEC}) * CAST(sum_d AS {_DEC})"),
+    small = F.col("count") < _SMALL_COUNT
+    out = df.withColumn(
+        "_lq", F.when(small, F.col("count") * F.col("count"))
+    ).withColumn(
+        "_lr", F.when(small, F.col("count") * F.col("sum_d2") - F.col("sum_d") * F.col("sum_d"))
+    ).withColumn(
+        "_dq", F.when(~small, F.expr(f"CAST(count AS {_DEC}) * CAST(count AS {_DEC})"))
+    ).withColumn(
+        "_dr",
+        F.when(~small, F.expr(f"CAST(count AS {_DEC}) * CAST(sum_d2 AS {_DEC}) - CAST(sum_d AS {_DEC}) * CAST(sum_d AS {_DEC})")),
     )
     names = ["_vk0"]
-    out = out.withColumn("_vk0", F.expr("_vr div _vq")).withColumn("_vr", F.expr("_vr % _vq"))
+    out = out.withColumn("_vk0", F.coalesce(F.expr("_lr div _lq"), F.expr("_dr div _dq")))
+    out = out.withColumn("_lr", F.expr("_lr % _lq")).withColumn("_dr", F.expr("_dr % _dq"))
     for i in range(1, _CHUNKS + 1):
-        out = out.withColumn("_vt", F.expr(f"_vr * CAST({_CHUNK} AS {_DEC})"))
-        out = out.withColumn(f"_vk{i}", F.expr("_vt div _vq")).withColumn("_vr", F.expr("_vt % _vq"))
+        out = out.withColumn("_lt", F.expr(f"_lr * {_BASE}")).withColumn("_dt", F.expr(f"_dr * CAST({_BASE} AS {_DEC})"))
+        out = out.withColumn(f"_vk{i}", F.coalesce(F.expr("_lt div _lq"), F.expr("_dt div _dq")))
+        out = out.withColumn("_lr", F.expr("_lt % _lq")).withColumn("_dr", F.expr("_dt % _dq"))
         names.append(f"_vk{i}")
-    return out.drop("_vq", "_vr", "_vt"), names
+    return out.drop("_lq", "_lr", "_dq", "_dr", "_lt", "_dt"), names
 
 
 def ranking_order(key_names: Sequence[str]) -> list[Column]:

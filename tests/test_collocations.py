@@ -119,3 +119,28 @@ def test_grouped_top_k_matches_brute_force(spark, sf001):
         key = None if lang == "<null>" else lang
         exp = [(r, p) for r, p, *_ in brute.top(list(grp.text), stop)]
         assert sorted(got.get(key, [])) == exp
+
+
+def test_exact_key_orders_large_and_small_counts(spark):
+    from fractions import Fraction
+    import random
+
+    # Made-up moments: small counts (long path), counts past 46341 (decimal
+    # path), exact ties across both, and near-equal variances.
+    rng = random.Random(7)
+    rows = []
+    for i in range(300):
+        n = rng.choice([2, 3, 7, 1000, 46340, 46341, 50000, 10**6, 10**9])
+        k = rng.randint(1, n - 1)
+        rows.append((f"p{i}", n, k))
+    rows += [("tie_small", 2, 1), ("tie_large", 200000, 100000), ("near_a", 10**9, 1), ("near_b", 10**9 - 1, 1)]
+    data = []
+    for name, n, k in rows:
+        # k observations at distance 2, the rest at distance 1.
+        data.append(("a", name, n, n + k, n + 3 * k, 1, 2))
+    df = spark.createDataFrame(data, "w1 string, w2 string, count bigint, sum_d bigint, sum_d2 bigint, min_d bigint, max_d bigint")
+    got = [r["phrases"] for r in C.steadiest(C.with_stats(df), k=len(rows)).collect()]
+    def var(n, k):
+        return Fraction(n * (n + 3 * k) - (n + k) ** 2, n * n)
+    exp = [f"a {name}" for name, n, k in sorted(rows, key=lambda r: (var(r[1], r[2]), -r[1], f"a {r[0]}"))]
+    assert got == exp
