@@ -1,10 +1,12 @@
 """Incremental pair statistics: merge each day's pair moments into a stored
 table instead of recomputing the whole history.
 
-The stored table is a folder of versions plus a ledger.  Merging a date
-writes version v+1 = sum of version v and that date's moments (one shuffle
-on phrases with map-side combine), then appends ``(date, v+1)`` to the
-ledger.  A date already in the ledger is skipped, so rerunning a merge
+The stored table is a folder of versions plus a ledger.  Each version is a
+Parquet table bucketed by phrases.  Merging a date joins version v with
+that date's moments on phrases: the stored side is read bucket by bucket
+with no exchange and only the day's moments are shuffled into the buckets,
+so a merge moves one day of data, not the whole history.  The sums become
+version v+1, and ``(date, v+1)`` is appended to the ledger.  A date already in the ledger is skipped, so rerunning a merge
 changes nothing, and a merge interrupted before its ledger row is simply
 redone.  Moments are integers, so merged statistics equal a full recompute.
 """
@@ -29,10 +31,12 @@ MOMENTS_SCHEMA = "phrases string, count bigint, sum_d bigint, sum_d2 bigint"
 class PairStatsTable:
     """A stored pair-moments table keyed by phrases, upserted one date at a time."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
         self._rows: list | None = None
+        self._prefix = "pair_stats_" + format(abs(hash(self.path)), "x")
 
     def _ledger(self) -> list:
         """Ledger rows (one per merged date), read once and then kept current."""
@@ -49,24 +53,44 @@ class PairStatsTable:
     def version(self) -> int:
         return max((v for _, v in self._ledger()), default=0)
 
+    def _table(self, v: int) -> str:
+        """Catalog name of version v, registered over its folder if needed."""
+        name = f"{self._prefix}_v{v}"
+        if not self.spark.catalog.tableExists(name):
+            self.spark.sql(
+                f"CREATE TABLE {name} ({MOMENTS_SCHEMA}) USING parquet "
+                f"CLUSTERED BY (phrases) INTO {self.buckets} BUCKETS LOCATION '{self.path}/v{v}'"
+            )
+        return name
+
     def read(self) -> DataFrame:
         v = self.version()
         if v == 0:
             return self.spark.createDataFrame([], MOMENTS_SCHEMA)
-        return self.spark.read.parquet(f"{self.path}/v{v}")
+        return self.spark.table(self._table(v))
 
     def merge(self, day: dt.date, moments: DataFrame) -> bool:
         """Upsert one date's ``(phrases, count, sum_d, sum_d2)``; False if already merged."""
         if day in self.merged_dates():
             return False
         v = self.version()
-        merged = (
-            self.read()
-            .unionByName(moments.select("phrases", "count", "sum_d", "sum_d2"))
-            .groupBy("phrases")
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("count", "sum_d", "sum_d2")])
+        new = moments.select("phrases", "count", "sum_d", "sum_d2")
+        if v == 0:
+            merged = new.repartition(self.buckets, "phrases")
+        else:
+            old = self.read().alias("o")
+            joined = old.join(new.alias("n"), "phrases", "full_outer")
+            merged = joined.select(
+                "phrases",
+                *[(F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0))).alias(c)
+                  for c in ("count", "sum_d", "sum_d2")],
+            )
+        (
+            merged.write.mode("overwrite")
+            .bucketBy(self.buckets, "phrases")
+            .option("path", f"{self.path}/v{v + 1}")
+            .saveAsTable(f"{self._prefix}_v{v + 1}")
         )
-        merged.write.mode("overwrite").parquet(f"{self.path}/v{v + 1}")
         self.spark.createDataFrame([(day, v + 1)], "day date, version int").write.mode("append").parquet(
             f"{self.path}/ledger"
         )
@@ -106,7 +130,7 @@ def incremental_pair_stats_merge(spark: SparkSession, root: str) -> DataFrame:
     stop = default_stopwords(read_table(spark, root, "stopword_lines"))
     moments = daily_moments(read_table(spark, root, "posts"), stop, f"{work}/daily")
     days = sorted(r["day"] for r in moments.select("day").distinct().collect())
-    table = PairStatsTable(spark, f"{work}/table")
+    table = PairStatsTable(spark, f"{work}/table", buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
     for day in days:
         table.merge(day, moments.where(F.col("day") == F.lit(day)))
     if days:
