@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import fold_text
 
-# Ranked phrase lists are inlined into plans; this bounds their size.
-MAX_PHRASES = 10_000
+# Ranked phrase lists are inlined into plans as one CASE chain; past a few
+# hundred branches generated code grows too large, so the list is bounded.
+MAX_PHRASES = 1_000
 
 
 def ranked_phrases(top: DataFrame, limit: int = MAX_PHRASES) -> list[tuple[int, str, int]]:
