@@ -196,3 +196,29 @@ def test_distinct_authors_within_bound(spark, sf001, feed_pdf):
     assert set(got) == set(exact)
     for k, users in exact.items():
         assert abs(got[k] - len(users)) <= 0.05 * len(users)
+
+
+def test_decode_and_quarantine_odd_records(spark):
+    from postlens.operators.quality import feed_reasons
+    from postlens.sources.feed import FEED_SCHEMA, decode_posts
+
+    # Feed records made up for the test, one per kind of damage.
+    values = [
+        b'{"id":1,"id_str":"1","text":"ok","timestamp_ms":"1793500219231","user":{"id_str":"u"}}',
+        b'{"id":"1","id_str":2,"text":{"a":1},"timestamp_ms":1793500219231,"user":"u"}',
+        b'{"id_str":"3","text":"caf\xc3\xa9 \xff","timestamp_ms":" 1793500219231 "}',
+        b'{"id_str":"4","text":"cut',
+        b'{"limit":{"track":7}}',
+        b'[{"id_str":"5"}]',
+        None,
+        b'{"id_str":"6","timestamp_ms":"1793500219231.5"}',
+    ]
+    rows = [(None, v, "postfeed", 0, i, dt.datetime(2026, 11, 1), 0) for i, v in enumerate(values)]
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    got = {r["offset"]: r for r in decode_posts(feed).collect()}
+    assert got[0]["id"] == 1 and got[0]["user_id_str"] == "u" and got[0]["text"] == "ok"
+    assert all(got[1][k] is None for k in ("id", "id_str", "text", "timestamp_ms", "user_id_str"))
+    assert got[2]["text"] == "café �"
+    assert all(got[i]["id_str"] is None for i in (3, 4, 5, 6))
+    reasons = {r["offset"]: r["reason"] for r in feed_reasons(feed).collect()}
+    assert reasons == {1: "not_post", 2: "bad_utf8", 3: "not_json", 4: "not_post", 5: "not_json", 6: "null_value", 7: "bad_time"}
