@@ -20,6 +20,12 @@ def _posts(spark: SparkSession, root: str) -> DataFrame:
     return read_spread(spark, root, "posts")
 
 
+def _posts_as_read(spark: SparkSession, root: str) -> DataFrame:
+    """Posts without spreading, for plain projections."""
+    use_utc(spark)
+    return read_table(spark, root, "posts")
+
+
 def _stopwords(spark: SparkSession, root: str) -> list[str]:
     return default_stopwords(read_table(spark, root, "stopword_lines"))
 
@@ -145,7 +151,7 @@ def phrase_mentions_per_minute(spark: SparkSession, root: str) -> DataFrame:
 
 def event_time(spark: SparkSession, root: str) -> DataFrame:
     """Whole-second event time of each post and its fixed UTC-7 local time."""
-    posts = _posts(spark, root)
+    posts = _posts_as_read(spark, root)
     ts = event_time_expr(F.col("timestamp_ms"))
     return posts.select("id_str", ts.alias("event_time")).withColumn("local_time", local_time(F.col("event_time")))
 
@@ -163,7 +169,7 @@ def track_phrases(spark: SparkSession, root: str) -> DataFrame:
 
 def keyed_messages(spark: SparkSession, root: str) -> DataFrame:
     """Posts shaped as keyed messages: author id as key, post id as value."""
-    posts = _posts(spark, root)
+    posts = _posts_as_read(spark, root)
     return posts.select(F.col("user.id_str").cast("string").alias("key"), F.col("id_str").cast("string").alias("value"))
 
 
