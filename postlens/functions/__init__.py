@@ -1,2 +1,2 @@
-"""Column expressions shared by the operators: text folding, tokens, pairs,
-event times, JSON decoding and exact collocation ranking keys."""
+"""Column expressions shared by the operators: text folding, tokens, skip
+pairs, event times, strict JSON decoding and plan-shaping helpers."""
