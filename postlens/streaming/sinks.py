@@ -20,7 +20,7 @@ STATE_PARTITIONS = 4
 
 
 @contextmanager
-def query_partitions(df: DataFrame, n: int | None) -> Iterator[None]:
+def query_settings(df: DataFrame, n: int | None) -> Iterator[None]:
     """Start queries inside with ``n`` shuffle (state) partitions and the
     single-stateful-operator mode.
 
@@ -74,7 +74,7 @@ def start(
     if options:
         writer = writer.options(**options)
     writer = _trigger(writer, trigger)
-    with query_partitions(df, partitions):
+    with query_settings(df, partitions):
         return writer.start(path) if path else writer.start()
 
 
@@ -88,7 +88,7 @@ def start_batches(
 ) -> StreamingQuery:
     """Start ``df`` with a per-micro-batch handler (``foreachBatch``)."""
     writer = df.writeStream.foreachBatch(handler).outputMode(mode).option("checkpointLocation", checkpoint)
-    with query_partitions(df, partitions):
+    with query_settings(df, partitions):
         return _trigger(writer, trigger).start()
 
 
