@@ -55,3 +55,21 @@ def test_empty_inputs(spark):
     assert C.top_collocations(fixed, STOP).count() == 0
     assert tagging.tag_posts(fixed, [], keep=("id",)).count() == 0
     assert tagging.review_highlights(tagging.tag_posts(fixed, [], keep=("id",)), []).count() == 0
+
+
+def test_heavy_hitters_bounds_with_small_summary(spark):
+    import random
+
+    from postlens.operators.sketches import frequent_pairs
+
+    # Made-up pair rows: mostly distinct noise, one phrase at exactly 2% and
+    # one just under 1.8%, spread over 8 partitions.
+    rng = random.Random(3)
+    n = 100_000
+    rows = [("hot", "x")] * 2000 + [("mid", "y")] * 1700
+    rows += [(f"n{rng.randrange(60_000)}", "z") for _ in range(n - len(rows))]
+    rng.shuffle(rows)
+    pairs = spark.createDataFrame(rows, "w1 string, w2 string").repartition(8)
+    got = {r["phrases"]: r["est_count"] for r in frequent_pairs(pairs, share=0.02, k=1000).collect()}
+    assert "hot x" in got and 2000 - n / 1000 <= got["hot x"] <= 2000
+    assert "mid y" not in got
