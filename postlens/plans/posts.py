@@ -169,8 +169,9 @@ def track_phrases(spark: SparkSession, root: str) -> DataFrame:
 
 def keyed_messages(spark: SparkSession, root: str) -> DataFrame:
     """Posts shaped as keyed messages: author id as key, post id as value."""
-    posts = _posts_as_read(spark, root)
-    return posts.select(F.col("user.id_str").cast("string").alias("key"), F.col("id_str").cast("string").alias("value"))
+    from postlens.streaming.jobs import keyed_messages as keyed
+
+    return keyed(_posts_as_read(spark, root))
 
 
 # Keyed messages, in DuckDB SQL over a view ``posts``.

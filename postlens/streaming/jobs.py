@@ -130,6 +130,12 @@ def publish_posts(posts: DataFrame, keyword: str = tracking.DEFAULT_KEYWORD, par
     )
 
 
+def keyed_messages(posts: DataFrame) -> DataFrame:
+    """Posts as keyed messages: the author id as key, the post id as value,
+    so every post of one author lands in the same topic partition."""
+    return posts.select(F.col("user.id_str").cast("string").alias("key"), F.col("id_str").cast("string").alias("value"))
+
+
 def late_record_handler(out_path: str, progress_path: str, width_s: int = 60, delay_s: int = 60):
     """foreachBatch handler listing the records the count job drops as late.
 
