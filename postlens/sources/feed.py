@@ -87,3 +87,17 @@ def file_stream(
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(path)
+
+
+def read_topic(spark: SparkSession, fmt: str = "kafka", options: Mapping[str, str] | None = None, path: str | None = None) -> DataFrame:
+    """Everything a topic holds, read as a batch from the earliest offsets.
+
+    For Kafka pass ``kafka.bootstrap.servers`` and ``subscribe``; other
+    formats read the folder at ``path`` that a file sink wrote.
+    """
+    opts = dict(options or {})
+    if fmt == "kafka":
+        opts.setdefault("startingOffsets", "earliest")
+        opts.setdefault("endingOffsets", "latest")
+        return spark.read.format("kafka").options(**opts).load()
+    return spark.read.format(fmt).options(**opts).load(path)
