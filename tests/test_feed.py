@@ -39,8 +39,9 @@ def feed_pdf(sf001):
     return pd.read_parquet(f"{sf001}/feed_messages.parquet")
 
 
-def test_decode_posts(spark, sf001, feed_pdf):
-    got = {(r["partition"], r["offset"]): r for r in FQ.decode_posts(spark, sf001).collect()}
+def test_decode_posts(spark, any_root):
+    feed_pdf = pd.read_parquet(f"{any_root}/feed_messages.parquet")
+    got = {(r["partition"], r["offset"]): r for r in FQ.decode_posts(spark, any_root).collect()}
     assert len(got) == len(feed_pdf)
     for part, off, value in zip(feed_pdf.partition, feed_pdf.offset, feed_pdf.value):
         _, obj = _decode(value)
@@ -111,7 +112,8 @@ def test_track_keyword_and_rules(spark, any_root):
     assert got_pairs == exp_pairs
 
 
-def test_feed_quarantine(spark, sf001, feed_pdf):
+def test_feed_quarantine(spark, any_root):
+    feed_pdf = pd.read_parquet(f"{any_root}/feed_messages.parquet")
     exp = {}
     for part, off, value in zip(feed_pdf.partition, feed_pdf.offset, feed_pdf.value):
         if value is None:
@@ -131,7 +133,7 @@ def test_feed_quarantine(spark, sf001, feed_pdf):
             t = _s(obj, "timestamp_ms")
             if t is None or not re.fullmatch(r"[0-9]+", t.strip(" \t\n\x0b\f\r")):
                 exp[(part, off)] = "bad_time"
-    got = {(r["partition"], r["offset"]): r["reason"] for r in FQ.feed_quarantine(spark, sf001).collect()}
+    got = {(r["partition"], r["offset"]): r["reason"] for r in FQ.feed_quarantine(spark, any_root).collect()}
     assert got == exp
 
 
