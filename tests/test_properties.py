@@ -49,3 +49,22 @@ def test_pair_statistics_ranges(spark, sf001):
     tagged = Counter(r["id_str"] for r in P.tag_posts(spark, sf001).collect())
     seen = Counter(pd.read_parquet(f"{sf001}/posts.parquet").id_str)
     assert all(n <= seen[i] for i, n in tagged.items())
+
+
+WORDS = st.sampled_from(["black", "friday", "sale", "ack", "fri", "day", "@amy", "x"])
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    texts=TEXTS,
+    phrases=st.lists(st.tuples(WORDS, WORDS).map(" ".join), min_size=1, max_size=6, unique=True),
+)
+def test_tagging_matches_rule(spark, texts, phrases):
+    from postlens.operators.tagging import tag_posts
+
+    ranked = list(enumerate(phrases, start=1))
+    df = spark.createDataFrame(pd.DataFrame({"i": range(len(texts)), "text": texts}))
+    got = {r["i"]: (r["phrases"], r["rank"], r["text"]) for r in tag_posts(df, ranked, keep=("i",)).collect()}
+    for i, text in enumerate(texts):
+        exp = brute.tag([text], ranked)
+        assert got.get(i) == (exp[0] if exp else None)
