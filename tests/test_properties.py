@@ -68,3 +68,37 @@ def test_tagging_matches_rule(spark, texts, phrases):
     for i, text in enumerate(texts):
         exp = brute.tag([text], ranked)
         assert got.get(i) == (exp[0] if exp else None)
+
+
+TIMES = st.one_of(
+    st.integers(min_value=0, max_value=10**16).map(str),
+    st.tuples(st.integers(0, 10**14), st.integers(0, 999)).map(lambda t: f"{t[0]}.{t[1]}"),
+    st.tuples(st.sampled_from([" ", "\t", ""]), st.integers(0, 10**13), st.sampled_from([" ", "\n", ""])).map(
+        lambda t: f"{t[0]}{t[1]}{t[2]}"
+    ),
+    st.sampled_from(["", "NaN", "1e12", "-5", "12a", ".5", "1.", None]),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(TIMES, min_size=1, max_size=50))
+def test_event_time_rule(spark, values):
+    from postlens.functions.time import epoch_seconds
+
+    df = spark.createDataFrame(pd.DataFrame({"i": range(len(values)), "ms": values}).astype({"ms": object}), "i long, ms string")
+    got = {r["i"]: r["s"] for r in df.select("i", epoch_seconds(F.col("ms")).alias("s")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == brute.epoch_seconds(v)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=TEXTS, keyword=st.sampled_from(["target", "black friday", "Friday", "rt", "s"]))
+def test_keyword_tracking_rule(spark, texts, keyword):
+    import re
+
+    from postlens.operators.tracking import track_keyword
+
+    df = spark.createDataFrame(pd.DataFrame({"i": range(len(texts)), "text": texts}))
+    got = {r["i"] for r in track_keyword(df, keyword).collect()}
+    words = lambda t: {w for w in re.split(r"[^a-z0-9']+", t.lower()) if w}
+    assert got == {i for i, t in enumerate(texts) if words(keyword) <= words(t)}
