@@ -39,8 +39,14 @@ def string_field(v: Column) -> Column:
 
 
 def decimal_id_field(v: Column) -> Column:
-    """The value as decimal(38,0) when it is an integral JSON number, else null."""
-    return F.when(F.schema_of_variant(v).rlike(INTEGRAL), F.try_variant_get(v, "$", "decimal(38,0)"))
+    """The value as decimal(38,0) when it is a JSON number with an integral
+    value below 1e38 (``7``, ``7.0`` or ``7e0``), else null."""
+    kind = F.schema_of_variant(v)
+    d = F.try_variant_get(v, "$", "double")
+    integral_double = kind.isin("DOUBLE", "FLOAT") & (F.rint(d) == d) & (F.abs(d) < F.lit(1e38))
+    return F.when(kind.rlike(INTEGRAL), F.try_variant_get(v, "$", "decimal(38,0)")).when(
+        integral_double, d.cast("decimal(38,0)")
+    )
 
 
 def nested_string(v: Column, name: str) -> Column:

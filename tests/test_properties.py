@@ -102,3 +102,51 @@ def test_keyword_tracking_rule(spark, texts, keyword):
     got = {r["i"] for r in track_keyword(df, keyword).collect()}
     words = lambda t: {w for w in re.split(r"[^a-z0-9']+", t.lower()) if w}
     assert got == {i for i, t in enumerate(texts) if words(keyword) <= words(t)}
+
+
+VALUES = st.one_of(
+    st.none(), st.booleans(), st.integers(-(10**20), 10**20), st.floats(allow_nan=False, allow_infinity=False),
+    st.text(max_size=8), st.just({"a": 1}), st.just([1, "x"]),
+)
+POSTS = st.fixed_dictionaries(
+    {},
+    optional={
+        "id": VALUES, "id_str": VALUES, "text": VALUES, "lang": VALUES, "timestamp_ms": VALUES,
+        "created_at": VALUES, "user": st.one_of(VALUES, st.fixed_dictionaries({}, optional={"id_str": VALUES})),
+    },
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(posts=st.lists(st.tuples(POSTS, st.booleans()), min_size=1, max_size=40))
+def test_decoding_keeps_only_typed_fields(spark, posts):
+    import datetime as dt
+    import json
+
+    from postlens.sources.feed import FEED_SCHEMA, decode_posts
+
+    values = []
+    for obj, cut in posts:
+        raw = json.dumps(obj).encode("utf-8")
+        values.append(raw[: len(raw) // 2] if cut and len(raw) > 2 else raw)
+    rows = [(None, v, "postfeed", 0, i, dt.datetime(2026, 11, 1), 0) for i, v in enumerate(values)]
+    got = {r["offset"]: r for r in decode_posts(spark.createDataFrame(rows, FEED_SCHEMA)).collect()}
+    from decimal import Decimal
+
+    for i, v in enumerate(values):
+        try:
+            obj = json.loads(v, parse_float=Decimal)
+        except ValueError:
+            obj = None
+        obj = obj if isinstance(obj, dict) else {}
+        for k in ("id_str", "text", "lang", "timestamp_ms", "created_at"):
+            want = obj.get(k) if isinstance(obj.get(k), str) else None
+            assert got[i][k] == want, (v, k)
+        user = obj.get("user")
+        uid = user.get("id_str") if isinstance(user, dict) and isinstance(user.get("id_str"), str) else None
+        assert got[i]["user_id_str"] == uid
+        ident = obj.get("id")
+        number = isinstance(ident, (int, Decimal)) and not isinstance(ident, bool)
+        integral = number and ident == int(ident) and abs(ident) < 10**38
+        want_id = int(ident) if integral else None
+        assert (None if got[i]["id"] is None else int(got[i]["id"])) == want_id, v
