@@ -150,3 +150,53 @@ def test_decoding_keeps_only_typed_fields(spark, posts):
         integral = number and ident == int(ident) and abs(ident) < 10**38
         want_id = int(ident) if integral else None
         assert (None if got[i]["id"] is None else int(got[i]["id"])) == want_id, v
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    items=st.lists(
+        st.tuples(POSTS, st.sampled_from(["", "\r", " ", "cut", "blank", "ws", "array"])), min_size=1, max_size=40
+    )
+)
+def test_archive_lines_parse_and_quarantine(spark, items):
+    import json
+    import re
+
+    from postlens.operators.quality import archive_line_reasons
+    from postlens.sources.archive import scan_posts_json
+
+    lines = []
+    for obj, form in items:
+        raw = json.dumps(obj)
+        line = {"": raw, "\r": raw + "\r", " ": " " + raw + " ", "cut": raw[: len(raw) // 2],
+                "blank": "", "ws": " \t ", "array": "[" + raw + "]"}[form]
+        lines.append(line)
+    df = spark.createDataFrame(
+        [("landing.1793500220428", i + 1, l) for i, l in enumerate(lines)], "file_name string, line_no int, line string"
+    )
+    scanned = sorted((r["id_str"] or "", r["text"] or "", r["corrupt"]) for r in scan_posts_json(df).collect())
+    reasons = {r["line_no"]: r["reason"] for r in archive_line_reasons(df).collect()}
+    exp_scan, exp_reasons = [], {}
+    for i, line in enumerate(lines, start=1):
+        if line.strip(" \t\n\r\x0b\x0c") == "":
+            exp_reasons[i] = "empty"
+            continue
+        try:
+            obj = json.loads(line)
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            exp_scan.append(("", "", True))
+            exp_reasons[i] = "not_json"
+            continue
+        s = lambda k: obj.get(k) if isinstance(obj.get(k), str) else None
+        exp_scan.append((s("id_str") or "", s("text") or "", False))
+        t = s("timestamp_ms")
+        if s("id_str") is None:
+            exp_reasons[i] = "no_id"
+        elif obj.get("text") is None:
+            exp_reasons[i] = "no_text"
+        elif t is None or not re.fullmatch(r"[0-9]+", t.strip(" \t\n\r\x0b\x0c")):
+            exp_reasons[i] = "bad_time"
+    assert scanned == sorted(exp_scan)
+    assert reasons == exp_reasons
