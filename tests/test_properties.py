@@ -200,3 +200,21 @@ def test_archive_lines_parse_and_quarantine(spark, items):
             exp_reasons[i] = "bad_time"
     assert scanned == sorted(exp_scan)
     assert reasons == exp_reasons
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    lines=st.lists(
+        st.lists(st.sampled_from(["a", " the", "of ", "RT", "rt", "", " ", "\r", "x\r", "\tand"]), max_size=8).map(",".join),
+        min_size=1,
+        max_size=5,
+    )
+)
+def test_stopword_loading_rule(spark, lines):
+    from postlens.sources.stopwords import load_stopwords
+
+    rows = [("stop-words.csv", i + 1, l) for i, l in enumerate(lines)] + [("other.csv", 1, "zzz")]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    got = sorted(r["word"] for r in load_stopwords(df).collect())
+    words = {e.strip(" \t\n\r\x0b\x0c") for l in lines for e in l.split(",")} - {""}
+    assert got == sorted(words | {"target", "gt", "rt", "amp"})
