@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from postlens.operators import collocations as C
 from postlens.operators import counts, tagging
