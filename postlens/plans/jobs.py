@@ -15,7 +15,7 @@ from postlens.functions.json import is_object, parse_post, post_columns
 from postlens.functions.time import epoch_seconds, utc_date
 from postlens.operators import collocations as col_ops
 from postlens.operators import sketches, tagging
-from postlens.session import new_work_dir, use_utc
+from postlens.session import new_work_dir, shuffle_partitions, use_utc
 from postlens.sources.archive import closed_lines, scan_posts_json as scan_op
 from postlens.sources.stopwords import default_stopwords
 from postlens.sources.store import TableStore
@@ -132,7 +132,7 @@ def compact_archive(archive_lines: DataFrame, path: str) -> None:
     # Range partitioning on (date, id) gives each task a slice of one or two
     # dates: few, large files per date, and a busy date spread over tasks.
     kept = posts.where(F.col("id_str").isNotNull())
-    n = int(archive_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = shuffle_partitions(archive_lines.sparkSession)
     kept = kept.repartitionByRange(n, "post_date", "id_str")
     kept.write.mode("overwrite").partitionBy("post_date").parquet(path)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.time import epoch_seconds, utc_date
 from postlens.operators import collocations as col_ops
-from postlens.session import new_work_dir, use_utc
+from postlens.session import new_work_dir, shuffle_partitions, use_utc
 from postlens.sources.stopwords import default_stopwords
 from postlens.sources.tables import read_table
 
@@ -130,7 +130,7 @@ def incremental_pair_stats_merge(spark: SparkSession, root: str) -> DataFrame:
     stop = default_stopwords(read_table(spark, root, "stopword_lines"))
     moments = daily_moments(read_table(spark, root, "posts"), stop, f"{work}/daily")
     days = sorted(r["day"] for r in moments.select("day").distinct().collect())
-    table = PairStatsTable(spark, f"{work}/table", buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    table = PairStatsTable(spark, f"{work}/table", buckets=shuffle_partitions(spark))
     for day in days:
         table.merge(day, moments.where(F.col("day") == F.lit(day)))
     if days:
