@@ -105,6 +105,12 @@ def test_tags_and_highlights_match_brute_force(spark, any_root):
     for ph, rank, _ in exp:
         per[ph] = per.get(ph, 0) + 1
     assert {p: r["n_posts"] for p, r in hl.items()} == per
+    sample = {}
+    for ident, text in zip(pdf.id, pdf.text):
+        tags = brute.tag([text], ranked)
+        if tags and (tags[0][0] not in sample or int(ident) < sample[tags[0][0]][0]):
+            sample[tags[0][0]] = (int(ident), tags[0][2])
+    assert {p: r["text"] for p, r in hl.items()} == {p: t for p, (_, t) in sample.items()}
     top10 = P.top_highlights(spark, any_root).collect()
     assert [r["rank"] for r in top10] == sorted(r["rank"] for r in hl.values())[:10]
 
