@@ -72,3 +72,21 @@ def test_heavy_hitters_bounds_with_small_summary(spark):
     got = {r["phrases"]: r["est_count"] for r in frequent_pairs(pairs, share=0.02, k=1000).collect()}
     assert "hot x" in got and 2000 - n / 1000 <= got["hot x"] <= 2000
     assert "mid y" not in got
+
+
+def test_rows_as_json_keeps_order_and_nulls(spark):
+    import json
+
+    from postlens.sources.store import TableStore, rows_as_json
+    from postlens.session import new_work_dir
+
+    rows = [("black friday", "black friday sale "), (None, "x"), ("a b", None), ("a b", None)]
+    df = spark.createDataFrame(rows, "phrases string, text string")
+    store = TableStore(new_work_dir(spark, "store_test"))
+    store.write(df, "review")
+    store.write(df, "review")
+    values = [r["value"] for r in rows_as_json(store.read(spark, "review")).collect()]
+    assert sorted(values, key=str) == sorted(
+        [json.dumps({"phrases": p, "text": t}, separators=(",", ":")) for p, t in rows], key=str
+    )
+    assert all(list(json.loads(v)) == ["phrases", "text"] for v in values)
