@@ -1,0 +1,35 @@
+"""Connected components of a graph, by joins and minima."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def components(links: DataFrame) -> DataFrame:
+    """The smallest node that each node of ``links`` (a, b) can reach: node, component.
+
+    Two steps alternate until nothing changes: each node's larger neighbours
+    move to its smallest one, then so do the smaller ones.  Every step is a
+    minimum by node and a join, so a node with many links is summed up before
+    the shuffle.  The links are written down after each round.
+    """
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _to_smallest(both, "b > a")
+        small = _to_smallest(large, "b <= a")
+        edges = small.checkpoint()
+        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        if now == before:
+            break
+        before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def _to_smallest(links: DataFrame, moved: str) -> DataFrame:
+    """Links (larger, smaller) from the neighbours that ``moved`` picks, and the node itself, to its smallest neighbour."""
+    smallest = links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    neighbours = links.join(smallest, "a").where(moved).select(F.col("b").alias("x"), "low")
+    return neighbours.unionByName(smallest.select(F.col("a").alias("x"), "low")).where("x != low").select(F.greatest("x", "low").alias("a"), F.least("x", "low").alias("b")).distinct()
