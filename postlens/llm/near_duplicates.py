@@ -11,10 +11,9 @@ a band of registers are candidates; the likelihood of their registers estimates
 how alike they are, and the full sets of the likely ones decide.
 
 In a large group of near copies the pairs would grow with its square.  So each
-class is first linked to one centre of the bands that it shares, in a few
-rounds with other centres, until few classes of a band are still apart.  Only
-those are then compared with all others of their band, which finds every link
-that joins two components.
+class is first linked to the most similar of its bands' centres.  Only classes
+that this leaves apart from their band are then compared with all others there,
+which finds every link that joins two components.
 """
 
 from __future__ import annotations
@@ -24,11 +23,12 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.components import components
 from postlens.llm.words import PLACES, word_hashes
+from postlens.session import new_work_dir
 
 #: Two sets at the limit miss all bands once in eight million times.
 BANDS, BAND_SIZE = 40, 5
@@ -39,7 +39,11 @@ STEP, RATE, TOP = np.log(1.001), 20.0, 65_535
 LEAST_SHARED = 80  # per cent of the union
 #: Pairs estimated under this are not compared in full: five standard deviations below the limit.
 LEAST_LIKELY = 0.66
-MOST_ROUNDS = 4
+CENTRE_ROUNDS = 1
+#: Ids that are sent to every executor at most (16 MB).
+BROADCAST_IDS = 2_000_000
+#: Characters of text that are compared with all others at a time.
+BLOCK_CHARS = 16_000_000
 CHUNK = 4096
 
 
@@ -102,14 +106,22 @@ def estimated(sketch_a: pa.Array, sketch_b: pa.Array, size_a: pa.Array, size_b:
     return pa.array(similarity(*rows, size_a.to_numpy(zero_copy_only=False).astype(float), size_b.to_numpy(zero_copy_only=False).astype(float)))
 
 
+def share_enough(a: np.ndarray, b: np.ndarray) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= LEAST_SHARED * (len(a) + len(b) - both)
+
+
 def alike(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:
-    """Whether the full sets share enough of their union."""
-    out = []
-    for a, b in zip(texts_a.cast(pa.binary()).to_pylist(), texts_b.cast(pa.binary()).to_pylist(), strict=True):
-        a, b = shingles(a), shingles(b)
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        out.append(100 * both >= LEAST_SHARED * (len(a) + len(b) - both))
-    return pa.array(out, pa.bool_())
+    """Whether the full sets of two texts share enough of their union."""
+    pairs = zip(texts_a.cast(pa.binary()).to_pylist(), texts_b.cast(pa.binary()).to_pylist(), strict=True)
+    return pa.array([share_enough(shingles(a), shingles(b)) for a, b in pairs], pa.bool_())
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows as a table in the shared folder, which is smaller than a checkpoint of texts."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -137,28 +149,92 @@ def link_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
     bands = classes.select("id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("band")
     members = bands.join(shared, "band").checkpoint()
-    sketches = classes.select("id", "size", "sketch")
+    # Only classes that share a band are looked at again.
+    ids = members.select("id").distinct()
+    near = written(texts.join(_sendable(ids.withColumnRenamed("id", "doc_id")), "doc_id").withColumnRenamed("doc_id", "id").join(classes, "id"), "near")
 
-    links, found = None, None
-    for turn in range(MOST_ROUNDS):
+    links = found = None
+    for turn in range(CENTRE_ROUNDS):
         placed = _placed(members, found)
         centres = placed.groupBy("band").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("centre"))
         pairs = placed.join(centres, "band").where("component != centre.component").select("id", F.col("centre.id").alias("other")).distinct()
-        likely = _likely(pairs, sketches).groupBy("id").agg(F.max_by("other", F.struct("chance", "other")).alias("other"))
-        new = _confirmed(likely, texts).checkpoint()
-        if new.isEmpty():
-            break
+        likely = _likely(pairs, near).groupBy("id").agg(F.max_by("other", F.struct("chance", "other")).alias("other"))
+        new = _confirmed(likely, near).checkpoint()
         links = new if links is None else links.unionByName(new)
         found = components(links)
-    # Whatever is not in the largest component of its band meets all others there.
+
+    # Whatever is not in the largest component of its band is compared with all others there.
     placed = _placed(members, found)
     counted = placed.groupBy("band", "component").count()
-    largest = counted.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n")).where("n > 1")
-    placed = placed.join(largest, "band").select("band", "id", "component", "largest")
-    apart = placed.where("component != largest").select("band", F.col("id").alias("other"), F.col("component").alias("its"))
-    rest = apart.join(placed, "band").where("component != its and (component = largest or id < other)").select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
-    new = _confirmed(_likely(rest, sketches).select("id", "other"), texts)
-    return components(new if links is None else links.unionByName(new))
+    largest = counted.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    apart = placed.join(largest, "band").where("component != largest").select("id").distinct()
+    of = found.withColumnRenamed("node", "id")
+    near = near.join(of, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return components(links.unionByName(_compared(near.join(apart, "id", "left_semi"), near)))
+
+
+def _compared(queries: DataFrame, near: DataFrame) -> DataFrame:
+    """Links (a, b) between ``queries`` and all rows of ``near`` that are in other components.
+
+    The queries go to every executor in blocks of bounded size, so that only
+    links become rows, and not the pairs that were compared.
+    """
+    queries = queries.checkpoint()
+    chars = queries.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = 1 + chars // BLOCK_CHARS
+    links = None
+    for block in range(blocks):
+        rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).select("id", "component", "sketch", "text").toArrow()
+        own = near.sparkSession.sparkContext.broadcast(Queries(rows))
+
+        def match(batches: Iterator[pa.RecordBatch], own=own) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [link for row in zip(*(c.to_pylist() for c in batch.columns), strict=True) for link in own.value.links(*row)]
+                yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+        new = near.select("id", "component", "sketch", F.encode("text", "utf-8")).mapInArrow(match, "a long, b long")
+        links = new if links is None else links.unionByName(new)
+    return links
+
+
+class Queries:
+    """Documents that others are compared with, found by the bands of their sketches."""
+
+    def __init__(self, rows: pa.Table):
+        self.ids, self.components = (rows[name].to_numpy().astype(np.int64) for name in ("id", "component"))
+        self.sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), "<u2").reshape(-1, REGISTERS)
+        self.sets = [shingles(text) for text in rows["text"].cast(pa.binary()).to_pylist()]
+        self.sizes = np.array([len(s) for s in self.sets], float)
+        self.bands: dict[bytes, list[int]] = {}
+        for i, sketch in enumerate(self.sketches):
+            for band in self.keys(sketch.tobytes()):
+                self.bands.setdefault(band, []).append(i)
+
+    @staticmethod
+    def keys(sketch: bytes) -> list[bytes]:
+        size = 2 * BAND_SIZE
+        return [bytes([i]) + sketch[i * size : (i + 1) * size] for i in range(BANDS)]
+
+    def links(self, doc_id: int, component: int, sketch: bytes, text: bytes) -> Iterator[tuple[int, int]]:
+        """Links of a document with those of another component; one for each component is enough."""
+        at = np.array(sorted({i for band in self.keys(sketch) for i in self.bands.get(band, ())}), np.int64)
+        at = at[self.components[at] != component]
+        if not len(at):
+            return
+        own = shingles(text)
+        same = np.broadcast_to(np.frombuffer(sketch, "<u2"), (len(at), REGISTERS))
+        chance = similarity(same, self.sketches[at], np.full(len(at), float(len(own))), self.sizes[at])
+        joined = set()
+        for i in at[np.argsort(-chance)][: np.count_nonzero(chance >= LEAST_LIKELY)]:
+            if self.components[i] not in joined and share_enough(own, self.sets[i]):
+                joined.add(self.components[i])
+                yield doc_id, int(self.ids[i])
+
+
+def _sendable(ids: DataFrame) -> DataFrame:
+    """Ids to join with: sent to every executor if they are few, else shuffled."""
+    ids = ids.checkpoint()
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
 def _placed(members: DataFrame, found: DataFrame | None) -> DataFrame:
@@ -177,12 +253,11 @@ def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return both.select("id", "other", chance.alias("chance")).where(F.col("chance") >= LEAST_LIKELY)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, near: DataFrame) -> DataFrame:
     """Links (a, b): the pairs whose full sets share enough."""
+    side = lambda key, name: near.select(F.col("id").alias(key), F.col("text").alias(name)).join(_sendable(pairs.select(key).distinct()), key)
     pairs = pairs.checkpoint()
-    wanted = pairs.select(F.col("id").alias("doc_id")).unionByName(pairs.select(F.col("other").alias("doc_id"))).distinct()
-    own = texts.join(wanted, "doc_id", "left_semi")
-    both = pairs.join(own.select(F.col("doc_id").alias("id"), F.col("text").alias("text_a")), "id").join(own.select(F.col("doc_id").alias("other"), F.col("text").alias("text_b")), "other")
+    both = pairs.join(side("id", "text_a"), "id").join(side("other", "text_b"), "other")
     return both.where(F.arrow_udf(alike, "boolean")("text_a", "text_b")).select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
 
 
