@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: A small graph is kept in few partitions, however many the links came in.
+LINKS_PER_TASK = 500_000
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each node of ``links`` (a, b) can reach: node, component.
 
@@ -19,9 +23,10 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _to_smallest(both, "b > a")
-        small = _to_smallest(large, "b <= a")
+        small = _to_smallest(large, "b <= a").distinct()
         edges = small.checkpoint()
         now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        edges = edges.coalesce(1 + now[0] // LINKS_PER_TASK)
         if now == before:
             break
         before = now
@@ -32,4 +37,4 @@ def _to_smallest(links: DataFrame, moved: str) -> DataFrame:
     """Links (larger, smaller) from the neighbours that ``moved`` picks, and the node itself, to its smallest neighbour."""
     smallest = links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
     neighbours = links.join(smallest, "a").where(moved).select(F.col("b").alias("x"), "low")
-    return neighbours.unionByName(smallest.select(F.col("a").alias("x"), "low")).where("x != low").select(F.greatest("x", "low").alias("a"), F.least("x", "low").alias("b")).distinct()
+    return neighbours.unionByName(smallest.select(F.col("a").alias("x"), "low")).where("x != low").select(F.greatest("x", "low").alias("a"), F.least("x", "low").alias("b"))

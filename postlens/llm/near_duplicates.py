@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.components import components
+from postlens.llm.storage import written
 from postlens.llm.words import PLACES, word_hashes
-from postlens.session import new_work_dir
 
 #: Two sets at the limit miss all bands once in eight million times.
 BANDS, BAND_SIZE = 40, 5
@@ -117,13 +117,6 @@ def alike(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:
     return pa.array([share_enough(shingles(a), shingles(b)) for a, b in pairs], pa.bool_())
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """The rows as a table in the shared folder, which is smaller than a checkpoint of texts."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id and whether it is the one to keep.
 
@@ -131,9 +124,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     that share 80 % of their shingles.  A null or blank text has none and stays
     by itself.  Rows that repeat a doc_id are one document with several texts.
     """
-    each = docs.select("doc_id", F.arrow_udf(sketched, "size int, code binary, sketch binary").asNondeterministic()("text").alias("s")).select("doc_id", "s.size", "s.code", "s.sketch").checkpoint()
+    each = written(docs.select("doc_id", F.arrow_udf(sketched, "size int, code binary, sketch binary").asNondeterministic()("text").alias("s")).select("doc_id", "s.size", "s.code", "s.sketch"), "sketches")
     classes = each.where("size > 0 and doc_id is not null").groupBy("code").agg(F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
-    classes = classes.checkpoint()
+    classes = written(classes, "classes")
     found = link_classes(classes, docs.select("doc_id", "text"))
     same = each.where("size > 0 and doc_id is not null").select("doc_id", "code").join(classes.select("code", "id"), "code")
     ids = same.join(found, same["id"] == found["node"], "left").select("doc_id", F.coalesce("component", "id").alias("component_id"))
@@ -148,7 +141,7 @@ def link_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
     band = lambda i: F.xxhash64(i, F.substring("sketch", i * (2 * BAND_SIZE) + 1, F.lit(2 * BAND_SIZE)))
     bands = classes.select("id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("band")
-    members = bands.join(shared, "band").checkpoint()
+    members = written(bands.join(shared, "band"), "bands")
     # Only classes that share a band are looked at again.
     ids = members.select("id").distinct()
     near = written(texts.join(_sendable(ids.withColumnRenamed("id", "doc_id")), "doc_id").withColumnRenamed("doc_id", "id").join(classes, "id"), "near")
