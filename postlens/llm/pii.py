@@ -152,13 +152,20 @@ def fit(docs: DataFrame, rows: int = TRAINING_DOCS) -> Field:
 
 
 def _label_events(texts: pa.Array) -> pa.Array:
-    """What the weights count: labels of shapes, and of the two ends of links."""
+    """What the weights count: labels of shapes, and of the two ends of links.
+
+    A token that the forms miss although it repeats one that they find is no
+    example of anything, so it is left out with its link.
+    """
     out = []
     for text in texts.to_pylist():
         found = tokens(text or "")
         labels = rule_labels(found, sorted(find(text or "")))
         near, skip = links(text or "", found)
-        out.append([f"shape {n} {t.shape}" for t, n in zip(found, labels, strict=True)] + [f"{kind} {labels[a]} {labels[b]}" for kind, own in (("near", near), ("skip", skip)) for a, b in own])
+        missed = {i for a, b in skip if (labels[a] > 0) != (labels[b] > 0) for i in (a, b) if not labels[i]}
+        events = [f"shape {n} {t.shape}" for i, (t, n) in enumerate(zip(found, labels, strict=True)) if i not in missed]
+        events += [f"{kind} {labels[a]} {labels[b]}" for kind, own in (("near", near), ("skip", skip)) for a, b in own if not missed & {a, b}]
+        out.append(events)
     return pa.array(out, pa.list_(pa.string()))
 
 
