@@ -35,7 +35,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 #: Chunks whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 200_000
 LONGEST_REMEMBERED = 64
 
 

@@ -34,6 +34,7 @@ from postlens.llm.words import PLACES, word_hashes
 BANDS, BAND_SIZE = 40, 5
 REGISTERS = BANDS * BAND_SIZE
 FACTORS = np.random.default_rng(20).integers(0, 2**31, REGISTERS, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
+BAND_FACTORS = np.random.default_rng(5).integers(0, 2**63, BAND_SIZE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 STEP, RATE, TOP = np.log(1.001), 20.0, 65_535
 
 LEAST_SHARED = 80  # per cent of the union
@@ -190,6 +191,12 @@ def _compared(queries: DataFrame, near: DataFrame) -> DataFrame:
     return links
 
 
+def band_keys(sketches: np.ndarray) -> np.ndarray:
+    """A number for each band of each sketch (rows)."""
+    bands = sketches.reshape(-1, BANDS, BAND_SIZE).astype(np.uint64)
+    return (bands * BAND_FACTORS).sum(axis=2) + np.arange(BANDS, dtype=np.uint64) * PLACES[2]
+
+
 class Queries:
     """Documents that others are compared with, found by the bands of their sketches."""
 
@@ -198,19 +205,15 @@ class Queries:
         self.sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), "<u2").reshape(-1, REGISTERS)
         self.sets = [shingles(text) for text in rows["text"].cast(pa.binary()).to_pylist()]
         self.sizes = np.array([len(s) for s in self.sets], float)
-        self.bands: dict[bytes, list[int]] = {}
-        for i, sketch in enumerate(self.sketches):
-            for band in self.keys(sketch.tobytes()):
-                self.bands.setdefault(band, []).append(i)
-
-    @staticmethod
-    def keys(sketch: bytes) -> list[bytes]:
-        size = 2 * BAND_SIZE
-        return [bytes([i]) + sketch[i * size : (i + 1) * size] for i in range(BANDS)]
+        keys = band_keys(self.sketches).ravel()
+        order = np.argsort(keys)
+        self.keys, self.rows = keys[order], (order // BANDS).astype(np.int32)
 
     def links(self, doc_id: int, component: int, sketch: bytes, text: bytes) -> Iterator[tuple[int, int]]:
         """Links of a document with those of another component; one for each component is enough."""
-        at = np.array(sorted({i for band in self.keys(sketch) for i in self.bands.get(band, ())}), np.int64)
+        own_keys = band_keys(np.frombuffer(sketch, "<u2"))[0]
+        first, last = np.searchsorted(self.keys, own_keys), np.searchsorted(self.keys, own_keys, side="right")
+        at = np.unique(np.concatenate([self.rows[i:j] for i, j in zip(first, last, strict=True)]))
         at = at[self.components[at] != component]
         if not len(at):
             return
