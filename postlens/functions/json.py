@@ -11,26 +11,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
 # Fields the jobs read from a post record.
 POST_FIELDS = ("id", "id_str", "created_at", "text", "lang", "timestamp_ms", "user")
-RAW_POST_SCHEMA = ", ".join(f"{f} variant" for f in POST_FIELDS) + f", {CORRUPT} string"
+RAW_POST_SCHEMA = "array<struct<" + ", ".join(f"{f}: {'struct<id_str: variant>' if f == 'user' else 'variant'}" for f in POST_FIELDS) + ">>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Integral JSON numbers, as variant reports them.
 INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
 
 
 def parse_post(text: Column) -> Column:
-    """Parse JSON text into a struct of variant fields plus the corrupt text.
+    """Parse JSON text into a struct of variant fields; null unless it is one JSON object.
 
-    The struct is null for empty input; ``_corrupt_record`` holds the input
-    when it is not one JSON object.
+    The parser stops after the first value of a text, so the text is read as
+    the content of an array: anything besides one object makes more elements,
+    or none.
     """
-    return F.from_json(text, RAW_POST_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), RAW_POST_SCHEMA, STRICT)
+    single = F.filter(F.array(elements), lambda own: F.size(own) == 1)
+    return F.get(F.get(single, F.lit(0)), F.lit(0))
 
 
 def is_object(parsed: Column) -> Column:
     """True when the parsed input was one JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def string_field(v: Column) -> Column:
@@ -49,12 +52,6 @@ def decimal_id_field(v: Column) -> Column:
     )
 
 
-def nested_string(v: Column, name: str) -> Column:
-    """``v.name`` as a string when ``v`` is an object holding a string there."""
-    inner = F.try_variant_get(v, f"$.{name}", "variant")
-    return string_field(inner)
-
-
 def post_columns(parsed: Column) -> dict[str, Column]:
     """Typed post columns from :func:`parse_post` output, by name."""
     cols = {
@@ -64,7 +61,7 @@ def post_columns(parsed: Column) -> dict[str, Column]:
         "text": string_field(parsed["text"]),
         "lang": string_field(parsed["lang"]),
         "timestamp_ms": string_field(parsed["timestamp_ms"]),
-        "user_id_str": nested_string(parsed["user"], "id_str"),
+        "user_id_str": string_field(parsed["user"]["id_str"]),
     }
     return {name: c.alias(name) for name, c in cols.items()}
 

@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 from postlens.functions.text import ASCII_WS
 
 # Decimal number: digits, optionally a point and more digits.
-DECIMAL_MS = r"^([0-9]+)(\.[0-9]+)?$"
+DECIMAL_MS = r"^([0-9]+)(\.[0-9]+)?\z"
 # Only digits, as the validation jobs require.
-DIGITS_ONLY = r"^[0-9]+$"
+DIGITS_ONLY = r"^[0-9]+\z"
 # Fixed local offset of the dashboard: UTC-7 with no daylight saving.
 LOCAL_OFFSET_HOURS = 7
-# Largest second that still formats as a calendar time (9999-12-31T23:59:59Z).
-MAX_SECONDS = 253402300799
+# Largest second that a timestamp holds, which counts microseconds in 64 bits.
+MAX_SECONDS = (2**63 - 1) // 1_000_000
 
 
 def trim_ascii(c: Column) -> Column:
     """Trim ASCII whitespace from both ends."""
-    return F.regexp_replace(c, rf"^{ASCII_WS}+|{ASCII_WS}+$", "")
+    return F.regexp_replace(c, rf"^{ASCII_WS}+|{ASCII_WS}+\z", "")
 
 
 def epoch_seconds(ms_text: Column) -> Column:

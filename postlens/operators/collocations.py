@@ -31,29 +31,6 @@ _SMALL_COUNT = 46341
 _DEC = "DECIMAL(38,0)"
 
 
-def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
-    """Spread a narrow input (few files or row groups) over more tasks.
-
-    Pair generation multiplies rows about fourfold per token, so a scan with
-    fewer partitions than the cluster has cores is redistributed first.  A
-    large input already has enough partitions and is left alone.
-    """
-    if not min_partitions:
-        return df
-    if df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
-    return df
-
-
-def default_parallelism(df: DataFrame) -> int:
-    return df.sparkSession.sparkContext.defaultParallelism
-
-
-def post_text(posts: DataFrame, keep: Sequence[str] = ("id_str",), text_col: str = "text") -> DataFrame:
-    """The kept columns and ``text`` of posts whose text is not null."""
-    return posts.where(F.col(text_col).isNotNull()).select(*keep, F.col(text_col).alias("text"))
-
-
 def tokenize_posts(
     posts: DataFrame,
     stopwords: Iterable[str],
@@ -198,10 +175,9 @@ def top_collocations(
     by: Sequence[str] = (),
     text_col: str = "text",
     signed: bool = False,
-    min_partitions: int | None = None,
 ) -> DataFrame:
     """Posts to their k steadiest collocations: tokens, pairs, moments, rank."""
-    src = spread(posts.select(*by, text_col), min_partitions)
+    src = posts.select(*by, text_col)
     toks = tokenize_posts(src, stopwords, text_col=text_col, keep=by)
     pairs = skip_pairs(toks, keep=by, signed=signed)
     return steadiest(with_stats(pair_moments(pairs, by)), k=k, by=by)

@@ -45,7 +45,7 @@ def rank_archive(spark: SparkSession, root: str, posts: DataFrame | None = None)
     """The ranked top 25 of the archive as collected rows (bounded by k)."""
     posts = posts if posts is not None else archive_posts(spark, root)
     stop = default_stopwords(read_table(spark, root, "stopword_lines"))
-    top = col_ops.top_collocations(posts, stop, min_partitions=col_ops.default_parallelism(posts))
+    top = col_ops.top_collocations(posts, stop)
     rows = top.collect()
     return sorted(rows, key=lambda r: r["rank"])
 
@@ -156,7 +156,7 @@ def documents_top_collocations(spark: SparkSession, root: str, stopwords: list[s
     """The 25 steadiest collocations of the documents table read as posts."""
     docs = _documents(spark, root)
     stop = stopwords if stopwords is not None else default_stopwords(read_table(spark, root, "stopword_lines"))
-    return col_ops.top_collocations(docs, stop, min_partitions=col_ops.default_parallelism(docs))
+    return col_ops.top_collocations(docs, stop)
 
 
 def documents_tag_posts(spark: SparkSession, root: str, stopwords: list[str] | None = None) -> DataFrame:
@@ -164,14 +164,12 @@ def documents_tag_posts(spark: SparkSession, root: str, stopwords: list[str] | N
     top = documents_top_collocations(spark, root, stopwords)
     ranked = [(r, p) for r, p, _ in tagging.ranked_phrases(top)]
     docs = _documents(spark, root)
-    docs = col_ops.spread(docs, col_ops.default_parallelism(docs))
     return tagging.tag_posts(docs, ranked, keep=("doc_id",))
 
 
 def _post_pairs(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    posts = read_table(spark, root, "posts").select("text")
-    posts = col_ops.spread(posts, col_ops.default_parallelism(posts))
+    posts = read_spread(spark, root, "posts").select("text")
     stop = default_stopwords(read_table(spark, root, "stopword_lines"))
     return col_ops.skip_pairs(col_ops.tokenize_posts(posts, stop, keep=()), keep=())
 
@@ -199,4 +197,4 @@ def sampled_top_collocations(spark: SparkSession, root: str, fraction: float = 0
     use_utc(spark)
     posts = read_table(spark, root, "posts").select("text").sample(fraction=fraction, seed=seed)
     stop = default_stopwords(read_table(spark, root, "stopword_lines"))
-    return col_ops.top_collocations(posts, stop, min_partitions=col_ops.default_parallelism(posts))
+    return col_ops.top_collocations(posts, stop)

@@ -23,7 +23,7 @@ from postlens.functions.time import epoch_seconds, utc_date
 from postlens.operators import collocations as col_ops
 from postlens.session import new_work_dir, shuffle_partitions, use_utc
 from postlens.sources.stopwords import default_stopwords
-from postlens.sources.tables import read_table
+from postlens.sources.tables import read_spread, read_table
 
 MOMENTS_SCHEMA = "phrases string, count bigint, sum_d bigint, sum_d2 bigint"
 
@@ -114,7 +114,6 @@ def daily_moments(posts: DataFrame, stopwords: list[str], path: str) -> DataFram
     """
     secs = epoch_seconds(F.col("timestamp_ms"))
     timed = posts.select(utc_date(secs).alias("day"), "text").where(F.col("day").isNotNull())
-    timed = col_ops.spread(timed, col_ops.default_parallelism(timed))
     pairs = col_ops.skip_pairs(col_ops.tokenize_posts(timed, stopwords, keep=("day",)), keep=("day",))
     moments = col_ops.pair_moments(pairs, by=("day",)).select(
         "day", F.concat_ws(" ", "w1", "w2").alias("phrases"), "count", "sum_d", "sum_d2"
@@ -128,7 +127,7 @@ def incremental_pair_stats_merge(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     work = new_work_dir(spark, "pair_stats_merge")
     stop = default_stopwords(read_table(spark, root, "stopword_lines"))
-    moments = daily_moments(read_table(spark, root, "posts"), stop, f"{work}/daily")
+    moments = daily_moments(read_spread(spark, root, "posts"), stop, f"{work}/daily")
     days = sorted(r["day"] for r in moments.select("day").distinct().collect())
     table = PairStatsTable(spark, f"{work}/table", buckets=shuffle_partitions(spark))
     for day in days:

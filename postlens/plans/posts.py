@@ -31,10 +31,6 @@ def _stopwords(spark: SparkSession, root: str) -> list[str]:
     return default_stopwords(read_table(spark, root, "stopword_lines"))
 
 
-def _cores(df: DataFrame) -> int:
-    return col_ops.default_parallelism(df)
-
-
 def load_stopwords(spark: SparkSession, root: str) -> DataFrame:
     """The default stop-word file plus the job's extra words."""
     return load_stopwords_op(read_table(spark, root, "stopword_lines"))
@@ -59,7 +55,6 @@ def tokenize_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def _pairs(spark: SparkSession, root: str, signed: bool) -> DataFrame:
     posts = _posts(spark, root).select("id_str", "text")
-    posts = col_ops.spread(posts, _cores(posts))
     toks = col_ops.tokenize_posts(posts, _stopwords(spark, root))
     return col_ops.skip_pairs(toks, signed=signed)
 
@@ -82,13 +77,13 @@ def pair_stats(spark: SparkSession, root: str) -> DataFrame:
 def top_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 25 steadiest collocations of the posts."""
     posts = _posts(spark, root)
-    return col_ops.top_collocations(posts, _stopwords(spark, root), min_partitions=_cores(posts))
+    return col_ops.top_collocations(posts, _stopwords(spark, root))
 
 
 def signed_collocations(spark: SparkSession, root: str) -> DataFrame:
     """Top 25 over pairs in both directions with signed distances."""
     posts = _posts(spark, root)
-    return col_ops.top_collocations(posts, _stopwords(spark, root), signed=True, min_partitions=_cores(posts))
+    return col_ops.top_collocations(posts, _stopwords(spark, root), signed=True)
 
 
 def _timed_posts(posts: DataFrame) -> DataFrame:
@@ -100,24 +95,24 @@ def collocations_by_day(spark: SparkSession, root: str) -> DataFrame:
     """The 25 steadiest collocations of each UTC day of event time."""
     posts = _timed_posts(_posts(spark, root)).where(F.col("_secs").isNotNull())
     posts = posts.withColumn("day", utc_date(F.col("_secs")))
-    return col_ops.top_collocations(posts, _stopwords(spark, root), by=("day",), min_partitions=_cores(posts))
+    return col_ops.top_collocations(posts, _stopwords(spark, root), by=("day",))
 
 
 def collocations_by_lang(spark: SparkSession, root: str) -> DataFrame:
     """The 25 steadiest collocations within each post language (null included)."""
     posts = _posts(spark, root)
-    return col_ops.top_collocations(posts, _stopwords(spark, root), by=("lang",), min_partitions=_cores(posts))
+    return col_ops.top_collocations(posts, _stopwords(spark, root), by=("lang",))
 
 
 def tracked_collocations(spark: SparkSession, root: str) -> DataFrame:
     """Top 25 over the posts that mention the tracked keyword."""
     posts = tracking.track_keyword(_posts(spark, root))
-    return col_ops.top_collocations(posts, _stopwords(spark, root), min_partitions=_cores(posts))
+    return col_ops.top_collocations(posts, _stopwords(spark, root))
 
 
 def _top_and_tags(spark: SparkSession, root: str):
     posts = _posts(spark, root)
-    top = col_ops.top_collocations(posts, _stopwords(spark, root), min_partitions=_cores(posts))
+    top = col_ops.top_collocations(posts, _stopwords(spark, root))
     ranked = tagging.ranked_phrases(top)
     tagged = tagging.tag_posts(posts, [(r, p) for r, p, _ in ranked], keep=("id_str", "id"))
     return ranked, tagged
@@ -143,7 +138,7 @@ def top_highlights(spark: SparkSession, root: str) -> DataFrame:
 def phrase_mentions_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Tagged posts per top collocation and event-time minute."""
     posts = _posts(spark, root)
-    top = col_ops.top_collocations(posts, _stopwords(spark, root), min_partitions=_cores(posts))
+    top = col_ops.top_collocations(posts, _stopwords(spark, root))
     ranked = tagging.ranked_phrases(top)
     tagged = tagging.tag_posts(posts, [(r, p) for r, p, _ in ranked], keep=("timestamp_ms",))
     timed = tagged.withColumn("event_time", event_time_expr(F.col("timestamp_ms")))

@@ -21,10 +21,14 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def table_stream(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
-    """The table ``name`` under ``root`` as a file stream."""
+    """The table ``name`` under ``root``, a file or a folder of files, as a file stream.
+
+    The braces make the path a pattern, which a stream may read also when it
+    names a single file.
+    """
     if schema is None:
         schema = spark.read.parquet(table_path(root, name)).schema
-    return file_stream(spark, root, schema, glob=f"{name}.parquet")
+    return file_stream(spark, f"{root.rstrip('/')}/{{{name}.parquet}}", schema)
 
 
 def feed_stream(spark: SparkSession, root: str) -> DataFrame:

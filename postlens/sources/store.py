@@ -34,20 +34,17 @@ class JdbcStore:
     """Tables in a relational database reached through JDBC.
 
     ``options`` carries ``user``, ``password``, ``driver`` and any other
-    JDBC option.  String columns are created as ``VARCHAR(n)`` so every
-    database can compare them.
+    JDBC option.  ``column_types`` (``name TYPE, ...``) overrides the types of
+    the created columns; by default text columns have no length limit.
     """
 
-    def __init__(self, url: str, options: Mapping[str, str] | None = None, varchar: int = 4000):
+    def __init__(self, url: str, options: Mapping[str, str] | None = None, column_types: str = ""):
         self.url = url
         self.options = dict(options or {})
-        self.varchar = varchar
-
-    def _column_types(self, df: DataFrame) -> str:
-        return ", ".join(f"{name} VARCHAR({self.varchar})" for name, t in df.dtypes if t == "string")
+        self.column_types = column_types
 
     def write(self, df: DataFrame, table: str) -> None:
-        jdbc_overwrite(df, self.url, table, self.options, self._column_types(df))
+        jdbc_overwrite(df, self.url, table, self.options, self.column_types)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return jdbc_scan(spark, self.url, table, self.options)

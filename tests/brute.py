@@ -91,7 +91,7 @@ def epoch_seconds(ms_text):
     if not m:
         return None
     secs = int(m.group(1)) // 1000
-    return secs if secs <= 253402300799 else None
+    return secs if secs <= (2**63 - 1) // 10**6 else None
 
 
 def replay_counts(batches, width=60, delay=60):

@@ -6,14 +6,7 @@ from pyspark.sql import functions as F
 from postlens.functions.text import clean_text, fold_text, tokens
 from tests import brute
 
-STOP = sorted(
-    "a able about across after all almost also am among amp an and any are as at be because been but by "
-    "can cannot could dear did do does either else ever every for from get got gt had has have he her "
-    "hers him his how however i if in into is it its just least let like likely may me might most must "
-    "my neither no nor not of off often on only or other our own rather rt said say says she should "
-    "since so some target than that the their them then there these they this tis to too twas us wants "
-    "was we were what when where which while who whom why will with would yet you your".split()
-)
+STOP = ["a", "amp", "and", "at", "for", "gt", "i", "in", "is", "it", "of", "on", "rt", "target", "the", "to", "with", "you"]
 
 # Post texts made up for the test, covering protected tokens, non-ASCII
 # deletion, apostrophes, entities and whitespace kinds.
