@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 #: A small graph is kept in few partitions, however many the links came in.
 LINKS_PER_TASK = 500_000
+#: Parts that the links of one node are dealt to at most.
+PARTS = 64
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -34,7 +36,13 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _to_smallest(links: DataFrame, moved: str) -> DataFrame:
-    """Links (larger, smaller) from the neighbours that ``moved`` picks, and the node itself, to its smallest neighbour."""
-    smallest = links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    neighbours = links.join(smallest, "a").where(moved).select(F.col("b").alias("x"), "low")
+    """Links (larger, smaller) from the neighbours that ``moved`` picks, and the node itself, to its smallest neighbour.
+
+    The links of a node are dealt to parts, and its smallest neighbour goes to
+    each part it has, so that the node at the heart of a large component does
+    not bring all its links into one task.
+    """
+    links = links.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)).cast("int"))
+    smallest = links.groupBy("a").agg(F.min("b").alias("low"), F.collect_set("part").alias("parts")).select("a", F.least("a", "low").alias("low"), "parts")
+    neighbours = links.join(smallest.select("a", "low", F.explode("parts").alias("part")), ["a", "part"]).where(moved).select(F.col("b").alias("x"), "low")
     return neighbours.unionByName(smallest.select(F.col("a").alias("x"), "low")).where("x != low").select(F.greatest("x", "low").alias("a"), F.least("x", "low").alias("b"))
