@@ -36,13 +36,16 @@ def words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"(?:[^\p{L}\p{N}.]|\.(?![\p{L}\p{N}]))+", " ")), " ")
 
 
-def with_pairs(texts: DataFrame, text: str) -> DataFrame:
+def with_pairs(texts: DataFrame, text: str, most: int | None = None) -> DataFrame:
     """Rows with ``pairs``, the distinct pairs of neighbouring words of a text column.
 
     The words pass through a generator, so that they are split once and not
-    again for each pair.
+    again for each pair.  Rows that must have over ``most`` pairs are left out
+    before pairs are made: every distinct word but the last starts one.
     """
     split = texts.withColumn("words", F.explode(F.array(words(F.col(text)))))
+    if most is not None:
+        split = split.where(F.size(F.array_distinct("words")) <= most + 1)
     pairs = F.transform(F.slice("words", 2, F.size("words")), lambda word, i: F.concat_ws(" ", F.get("words", i), word))
     return split.withColumn("pairs", F.array_distinct(pairs)).drop("words")
 
@@ -59,9 +62,11 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     bound = least / (2 - least)  # the smaller set over the larger, at least
     known = known.withColumn("n", F.explode(F.sequence(F.ceil(bound * F.col("m")), F.floor(F.col("m") / bound)).cast("array<int>")))
 
+    longest = known.agg(F.max("n")).first()[0] or 0
+
     lines = F.split("text", "\n")
     units = docs.select("doc_id", F.explode(F.when(F.size(lines) > 1, F.concat(lines, F.array("text"))).otherwise(lines)).alias("notice"))
-    near = with_pairs(units, "notice").withColumn("n", F.size("pairs")).join(F.broadcast(known), "n")
+    near = with_pairs(units, "notice", longest).withColumn("n", F.size("pairs")).join(F.broadcast(known), "n")
     dice = 2 * F.size(F.array_intersect("pairs", "template_pairs")) / (F.col("n") + F.col("m"))
     found = near.select("doc_id", "license", dice.alias("dice"), "notice").where(F.col("dice") >= least)
     return found.groupBy("doc_id", "license").agg(F.max(F.struct("dice", "notice")).alias("best")).select("doc_id", "license", "best.dice", "best.notice")
