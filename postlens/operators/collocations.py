@@ -29,6 +29,8 @@ _CHUNKS = 6
 # Below this count n*n < 2^31, so every digit step fits in a long.
 _SMALL_COUNT = 46341
 _DEC = "DECIMAL(38,0)"
+# Below this count, count * sum(d*d) fits in a long (distances are at most 4).
+LONG_COUNT = 500_000_000
 
 
 def tokenize_posts(
@@ -69,16 +71,23 @@ def pair_moments(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def deviation() -> Column:
+    """Population sd from the moments count, sum_d and sum_d2.
+
+    The difference under the root is exact: in longs while its terms fit, else
+    in decimals.
+    """
+    n, s1, s2 = F.col("count"), F.col("sum_d"), F.col("sum_d2")
+    wide = [F.col(c).cast("decimal(19,0)") for c in ("count", "sum_d", "sum_d2")]
+    in_decimals = (wide[0] * wide[2] - wide[1] * wide[1]).cast("double")
+    spread = F.when(n < LONG_COUNT, (n * s2 - s1 * s1).cast("double")).otherwise(in_decimals)
+    return F.sqrt(spread) / n
+
+
 def with_stats(moments: DataFrame) -> DataFrame:
     """Add phrases, mean, population sd and cov (sd / mean) to moments."""
-    n = F.col("count").cast("double")
-    s1 = F.col("sum_d").cast("double")
-    s2 = F.col("sum_d2").cast("double")
-    # n*s2 - s1^2 is a sum of squared integer differences, never negative;
-    # greatest() guards the double rounding of very large counts.
-    var = F.greatest((n * s2 - s1 * s1) / (n * n), F.lit(0.0))
-    sd = F.when(F.col("min_d") == F.col("max_d"), F.lit(0.0)).otherwise(F.sqrt(var))
-    mean = s1 / n
+    sd = deviation()
+    mean = F.col("sum_d") / F.col("count")
     return moments.select(
         "*",
         F.concat_ws(" ", "w1", "w2").alias("phrases"),

@@ -8,27 +8,19 @@ pairs, stores them as ``review_stats`` and stores the tagged posts as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.json import is_object, parse_post, post_columns
 from postlens.functions.time import epoch_seconds, utc_date
 from postlens.operators import collocations as col_ops
 from postlens.operators import sketches, tagging
-from postlens.session import new_work_dir, shuffle_partitions, use_utc
+from postlens.session import results_dir, use_utc
 from postlens.sources.archive import closed_lines, scan_posts_json as scan_op
 from postlens.sources.stopwords import default_stopwords
 from postlens.sources.store import TableStore
 from postlens.sources.tables import read_spread, read_table
 
-REVIEW_STATS_SCHEMA = "phrases string, mean float, sd float, count int, cov float"
-
-
-def review_stats_order() -> list:
-    """The stored ranking order: sd ascending, count descending, phrases."""
-    return [F.col("sd").asc(), F.col("count").desc(), F.col("phrases").asc()]
-
-
 def archive_posts(spark: SparkSession, root: str) -> DataFrame:
     """Readable posts of the closed archive files (corrupt lines dropped)."""
     use_utc(spark)
@@ -64,49 +56,55 @@ def review_frame(posts: DataFrame, top_rows: list) -> DataFrame:
 
 
 def run_collocation_job(spark: SparkSession, root: str, store) -> None:
-    """Rank the archive's collocations and replace review_stats and review."""
+    """Rank the archive's collocations and replace review_stats and review.
+
+    ``review_ranks`` keeps the rank of each phrase: review_stats has rounded
+    figures, from which the exact order cannot be told again.
+    """
     posts = archive_posts(spark, root)
     top_rows = rank_archive(spark, root, posts)
     store.write(review_stats_frame(spark, top_rows), "review_stats")
+    store.write(spark.createDataFrame([(r["phrases"], r["rank"]) for r in top_rows], "phrases string, rank int"), "review_ranks")
     store.write(review_frame(posts, top_rows), "review")
 
 
-def _store(spark: SparkSession) -> TableStore:
-    return TableStore(new_work_dir(spark, "results"))
+def _store(spark: SparkSession, results: str | None, job: str) -> TableStore:
+    return TableStore(results or results_dir(spark, job))
 
 
-def collocation_batch(spark: SparkSession, root: str) -> DataFrame:
-    """The whole batch job; returns review_stats as stored."""
-    store = _store(spark)
+def collocation_batch(spark: SparkSession, root: str, results: str | None = None) -> DataFrame:
+    """The whole batch job; returns review_stats as stored.
+
+    ``results`` is the folder of the result tables, which each run replaces.
+    """
+    store = _store(spark, results, "collocation_batch")
     run_collocation_job(spark, root, store)
     return store.read(spark, "review_stats")
 
 
-def review_batch(spark: SparkSession, root: str) -> DataFrame:
-    """The whole batch job; returns review as stored."""
-    store = _store(spark)
+def review_batch(spark: SparkSession, root: str, results: str | None = None) -> DataFrame:
+    """The whole batch job; returns review as stored in the folder ``results``."""
+    store = _store(spark, results, "review_batch")
     run_collocation_job(spark, root, store)
     return store.read(spark, "review")
 
 
 def highlights_from_store(spark: SparkSession, store, n: int = 10) -> DataFrame:
-    """The dashboard's highlights from stored review_stats and review.
+    """The dashboard's highlights from the stored tables.
 
-    rank is the phrase's position in review_stats; text is the smallest
-    review text carrying the phrase.  Both tables are small (review_stats
-    has k rows; review is aggregated map-side into at most k groups).
+    text is the smallest review text carrying the phrase.  The tables joined
+    are small: review_stats and review_ranks have k rows, and review is
+    aggregated map-side into at most k groups.
     """
-    stats = store.read(spark, "review_stats")
-    review = store.read(spark, "review")
-    ranked = stats.withColumn("rank", F.row_number().over(Window.orderBy(*review_stats_order())).cast("int"))
-    per_phrase = review.groupBy("phrases").agg(F.count(F.lit(1)).alias("n_posts"), F.min("text").alias("text"))
+    ranked = store.read(spark, "review_stats").join(store.read(spark, "review_ranks"), "phrases")
+    per_phrase = store.read(spark, "review").groupBy("phrases").agg(F.count(F.lit(1)).alias("n_posts"), F.min("text").alias("text"))
     joined = per_phrase.join(F.broadcast(ranked.select("rank", "phrases", "count")), "phrases")
     return joined.select("rank", "phrases", "count", "n_posts", "text").orderBy("rank").limit(n)
 
 
-def highlights_report(spark: SparkSession, root: str) -> DataFrame:
-    """The first ten highlights, read back from the stored results."""
-    store = _store(spark)
+def highlights_report(spark: SparkSession, root: str, results: str | None = None) -> DataFrame:
+    """The first ten highlights, read back from the results stored in the folder ``results``."""
+    store = _store(spark, results, "highlights_report")
     run_collocation_job(spark, root, store)
     return highlights_from_store(spark, store)
 
@@ -129,18 +127,15 @@ def compact_archive(archive_lines: DataFrame, path: str) -> None:
         utc_date(secs).alias("post_date"),
         F.col("file_name").alias("source_file"),
     )
-    # Range partitioning on (date, id) gives each task a slice of one or two
-    # dates: few, large files per date, and a busy date spread over tasks.
-    kept = posts.where(F.col("id_str").isNotNull())
-    n = shuffle_partitions(archive_lines.sparkSession)
-    kept = kept.repartitionByRange(n, "post_date", "id_str")
+    # Few, large files for each date; a busy date is split over several tasks.
+    kept = posts.where(F.col("id_str").isNotNull()).hint("rebalance", "post_date")
     kept.write.mode("overwrite").partitionBy("post_date").parquet(path)
 
 
-def archive_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """Compact the closed archive into a date-partitioned table and read it back."""
+def archive_compaction(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Compact the closed archive into a date-partitioned table at ``path`` and read it back."""
     use_utc(spark)
-    path = new_work_dir(spark, "archive_by_date")
+    path = path or results_dir(spark, "archive_by_date")
     compact_archive(read_table(spark, root, "archive_lines"), path)
     return spark.read.parquet(path).select(
         "id_str", "text", "lang", "user_id_str", "post_time", "post_date", "source_file"

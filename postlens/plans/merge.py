@@ -1,137 +1,71 @@
-"""Incremental pair statistics: merge each day's pair moments into a stored
-table instead of recomputing the whole history.
-
-The stored table is a folder of versions plus a ledger.  Each version is a
-Parquet table bucketed by phrases.  Merging a date joins version v with
-that date's moments on phrases: the stored side is read bucket by bucket
-with no exchange and only the day's moments are shuffled into the buckets,
-so a merge moves one day of data, not the whole history.  The sums become
-version v+1, and ``(date, v+1)`` is appended to the ledger.  A date already in the ledger is skipped, so rerunning a merge
-changes nothing, and a merge interrupted before its ledger row is simply
-redone.  Moments are integers, so merged statistics equal a full recompute.
+"""Incremental pair statistics: add each day's pair moments to a stored table
+instead of recomputing the whole history.
+
+The store keeps one delta for each date: the moments (count, sum of distances,
+sum of squared distances) of that date's phrases.  Merging dates writes only
+their deltas; a date merged again replaces its own, so nothing counts twice and
+an interrupted merge is simply run again.  The table keyed by phrases is the sum
+of the deltas, written once after the last date.  Moments are integers, so merged
+statistics equal a full recompute.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.time import epoch_seconds, utc_date
 from postlens.operators import collocations as col_ops
-from postlens.session import new_work_dir, shuffle_partitions, use_utc
+from postlens.session import new_work_dir, use_utc
 from postlens.sources.stopwords import default_stopwords
 from postlens.sources.tables import read_spread, read_table
 
-MOMENTS_SCHEMA = "phrases string, count bigint, sum_d bigint, sum_d2 bigint"
+MOMENTS_SCHEMA = "day date, phrases string, count bigint, sum_d bigint, sum_d2 bigint"
 
 
 class PairStatsTable:
-    """A stored pair-moments table keyed by phrases, upserted one date at a time."""
+    """Stored pair moments keyed by phrases, kept current date by date."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.buckets = buckets
-        self._rows: list | None = None
-        self._prefix = "pair_stats_" + format(abs(hash(self.path)), "x")
-
-    def _ledger(self) -> list:
-        """Ledger rows (one per merged date), read once and then kept current."""
-        if self._rows is None:
-            try:
-                self._rows = [(r["day"], r["version"]) for r in self.spark.read.parquet(f"{self.path}/ledger").collect()]
-            except AnalysisException:
-                self._rows = []
-        return self._rows
-
-    def merged_dates(self) -> set[dt.date]:
-        return {day for day, _ in self._ledger()}
-
-    def version(self) -> int:
-        return max((v for _, v in self._ledger()), default=0)
-
-    def _table(self, v: int) -> str:
-        """Catalog name of version v, registered over its folder if needed."""
-        name = f"{self._prefix}_v{v}"
-        if not self.spark.catalog.tableExists(name):
-            self.spark.sql(
-                f"CREATE TABLE {name} ({MOMENTS_SCHEMA}) USING parquet "
-                f"CLUSTERED BY (phrases) INTO {self.buckets} BUCKETS LOCATION '{self.path}/v{v}'"
-            )
-        return name
-
-    def read(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
-            return self.spark.createDataFrame([], MOMENTS_SCHEMA)
-        return self.spark.table(self._table(v))
-
-    def merge(self, day: dt.date, moments: DataFrame) -> bool:
-        """Upsert one date's ``(phrases, count, sum_d, sum_d2)``; False if already merged."""
-        if day in self.merged_dates():
-            return False
-        v = self.version()
-        new = moments.select("phrases", "count", "sum_d", "sum_d2")
-        if v == 0:
-            merged = new.repartition(self.buckets, "phrases")
-        else:
-            old = self.read().alias("o")
-            joined = old.join(new.alias("n"), "phrases", "full_outer")
-            merged = joined.select(
-                "phrases",
-                *[(F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0))).alias(c)
-                  for c in ("count", "sum_d", "sum_d2")],
-            )
-        (
-            merged.write.mode("overwrite")
-            .bucketBy(self.buckets, "phrases")
-            .option("path", f"{self.path}/v{v + 1}")
-            .saveAsTable(f"{self._prefix}_v{v + 1}")
-        )
-        self.spark.createDataFrame([(day, v + 1)], "day date, version int").write.mode("append").parquet(
-            f"{self.path}/ledger"
-        )
-        self._ledger().append((day, v + 1))
-        return True
-
-    def stats(self) -> DataFrame:
-        """Moments with mean and population sd."""
-        t = self.read()
-        n = F.col("count").cast("double")
-        s1 = F.col("sum_d").cast("double")
-        s2 = F.col("sum_d2").cast("double")
-        var = F.greatest((n * s2 - s1 * s1) / (n * n), F.lit(0.0))
-        return t.select("phrases", "count", "sum_d", "sum_d2", (s1 / n).alias("mean"), F.sqrt(var).alias("sd"))
-
-
-def daily_moments(posts: DataFrame, stopwords: list[str], path: str) -> DataFrame:
-    """Pair moments per UTC date of event time, written partitioned by date.
-
-    One pass over the posts; each merge then reads a single date partition.
-    """
+        self.deltas, self.table = f"{path.rstrip('/')}/deltas", f"{path.rstrip('/')}/table"
+
+    def merge(self, moments: DataFrame) -> None:
+        """Put the moments of whole dates in the place of what those dates had."""
+        writer = moments.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("day").parquet(self.deltas)
+
+    def combine(self) -> DataFrame:
+        """Write the table keyed by phrases anew from all deltas, and read it."""
+        deltas = self.spark.read.schema(MOMENTS_SCHEMA).parquet(self.deltas)
+        sums = [F.sum(c).alias(c) for c in ("count", "sum_d", "sum_d2")]
+        deltas.groupBy("phrases").agg(*sums).write.mode("overwrite").parquet(self.table)
+        return self.spark.read.parquet(self.table)
+
+
+def with_deviation(moments: DataFrame) -> DataFrame:
+    """Moments with mean and population sd."""
+    return moments.select("phrases", "count", "sum_d", "sum_d2", F.try_divide("sum_d", "count").alias("mean"), col_ops.deviation().alias("sd"))
+
+
+def daily_moments(posts: DataFrame, stopwords: list[str]) -> DataFrame:
+    """Pair moments per UTC date of event time."""
     secs = epoch_seconds(F.col("timestamp_ms"))
     timed = posts.select(utc_date(secs).alias("day"), "text").where(F.col("day").isNotNull())
     pairs = col_ops.skip_pairs(col_ops.tokenize_posts(timed, stopwords, keep=("day",)), keep=("day",))
-    moments = col_ops.pair_moments(pairs, by=("day",)).select(
+    return col_ops.pair_moments(pairs, by=("day",)).select(
         "day", F.concat_ws(" ", "w1", "w2").alias("phrases"), "count", "sum_d", "sum_d2"
     )
-    moments.write.mode("overwrite").partitionBy("day").parquet(path)
-    return posts.sparkSession.read.parquet(path)
 
 
-def incremental_pair_stats_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every date's moments in date order (one date twice) and return the table."""
+def incremental_pair_stats_merge(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Merge the dates of the posts into the pair statistics stored at ``path``.
+
+    All dates of the posts go in with one pass.  Dates that an earlier run
+    merged there are replaced, other dates stay.  By default a new table starts.
+    """
     use_utc(spark)
-    work = new_work_dir(spark, "pair_stats_merge")
     stop = default_stopwords(read_table(spark, root, "stopword_lines"))
-    moments = daily_moments(read_spread(spark, root, "posts"), stop, f"{work}/daily")
-    days = sorted(r["day"] for r in moments.select("day").distinct().collect())
-    table = PairStatsTable(spark, f"{work}/table", buckets=shuffle_partitions(spark))
-    for day in days:
-        table.merge(day, moments.where(F.col("day") == F.lit(day)))
-    if days:
-        table.merge(days[-1], moments.where(F.col("day") == F.lit(days[-1])))
-    return table.stats()
+    table = PairStatsTable(spark, path or new_work_dir(spark, "pair_stats"))
+    table.merge(daily_moments(read_spread(spark, root, "posts"), stop))
+    return with_deviation(table.combine())

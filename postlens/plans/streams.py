@@ -82,7 +82,7 @@ def archive_landing_stream(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "landing")
     q = sinks.start(lines, "text", f"{work}/checkpoint", path=f"{work}/out", trigger=AVAILABLE_NOW)
     sinks.run_to_end(q)
-    return spark.read.text(f"{work}/out").select(F.col("value").alias("line"))
+    return spark.read.text(f"{work}/out", lineSep="\n").select(F.col("value").alias("line"))
 
 
 def watermarked_counts(spark: SparkSession, root: str) -> DataFrame:

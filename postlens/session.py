@@ -38,6 +38,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def results_dir(spark: SparkSession, name: str) -> str:
+    """The folder where a job keeps its results, the same for every run.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, so that later
+    sessions find and replace it; without that setting, in this session's.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/results/{name}"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, or its core count when the
     setting is not a number."""

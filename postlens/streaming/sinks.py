@@ -14,15 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-# Shuffle partitions of a new stateful query: window state is small after
-# map-side combining, and each partition is a state-store task per trigger.
-STATE_PARTITIONS = 4
-
-
 @contextmanager
 def query_settings(df: DataFrame, n: int | None) -> Iterator[None]:
-    """Start queries inside with ``n`` shuffle (state) partitions and the
-    single-stateful-operator mode.
+    """Start queries inside with ``n`` shuffle (state) partitions, by default
+    the session's number, and the single-stateful-operator mode.
 
     Every job here has at most one stateful operator.  In that mode Spark
     drops a late row by the watermark of the row's own micro-batch (with
@@ -62,7 +57,7 @@ def start(
     path: str | None = None,
     options: Mapping[str, str] | None = None,
     trigger: Mapping[str, object] | None = None,
-    partitions: int | None = STATE_PARTITIONS,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``df`` into a sink.
 
@@ -84,7 +79,7 @@ def start_batches(
     checkpoint: str,
     mode: str = "append",
     trigger: Mapping[str, object] | None = None,
-    partitions: int | None = STATE_PARTITIONS,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``df`` with a per-micro-batch handler (``foreachBatch``)."""
     writer = df.writeStream.foreachBatch(handler).outputMode(mode).option("checkpointLocation", checkpoint)

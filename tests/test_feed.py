@@ -224,3 +224,14 @@ def test_decode_and_quarantine_odd_records(spark):
     assert all(got[i]["id_str"] is None for i in (3, 4, 5, 6))
     reasons = {r["offset"]: r["reason"] for r in feed_reasons(feed).collect()}
     assert reasons == {1: "not_post", 2: "bad_utf8", 3: "not_json", 4: "not_post", 5: "not_json", 6: "null_value", 7: "bad_time"}
+
+
+def test_an_empty_author_id_counts_as_one(spark):
+    # Made-up records of one minute by the authors 'a' (twice) and ''.
+    from postlens.plans.feed import approx_distinct_authors_per_minute
+    from postlens.session import new_work_dir
+
+    root = new_work_dir(spark, "authors_test")
+    rows = [(0, i, json.dumps({"id_str": "1", "timestamp_ms": "1793500219231", "user": {"id_str": a}}).encode()) for i, a in enumerate(["a", "", "a"])]
+    spark.createDataFrame(rows, "partition int, offset long, value binary").write.parquet(f"{root}/feed_messages.parquet")
+    assert [(round(r["authors"]), r["count"]) for r in approx_distinct_authors_per_minute(spark, root).collect()] == [(2, 3)]

@@ -69,8 +69,8 @@ def test_heavy_hitters_bounds_with_small_summary(spark):
     rows += [(f"n{rng.randrange(60_000)}", "z") for _ in range(n - len(rows))]
     rng.shuffle(rows)
     pairs = spark.createDataFrame(rows, "w1 string, w2 string").repartition(8)
-    got = {r["phrases"]: r["est_count"] for r in frequent_pairs(pairs, share=0.02, k=1000).collect()}
-    assert "hot x" in got and 2000 - n / 1000 <= got["hot x"] <= 2000
+    got = {r["phrases"]: r["est_count"] for r in frequent_pairs(pairs, share=0.02, tracked=10_000).collect()}
+    assert "hot x" in got and 2000 <= got["hot x"] <= 2000 + 3.5 * n / 10_000
     assert "mid y" not in got
 
 
