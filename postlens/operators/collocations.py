@@ -102,6 +102,19 @@ def pair_stats(pairs: DataFrame) -> DataFrame:
     return with_stats(pair_moments(pairs)).select("phrases", "w1", "w2", "count", "mean", "sd", "cov")
 
 
+def pair_shares(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Pair statistics within each ``by`` group, and the group's share of all
+    occurrences of the pair.
+
+    The totals come from the groups' counts and are joined back to them, so
+    adaptive execution can split a pair that very many groups use.
+    """
+    own = with_stats(pair_moments(pairs, by))
+    totals = own.groupBy("w1", "w2").agg(F.sum("count").alias("_total"))
+    share = (F.col("count") / F.col("_total")).alias("share")
+    return own.join(totals, ["w1", "w2"]).select(*by, "phrases", "count", "mean", "sd", "cov", share)
+
+
 def varying_pairs(stats: DataFrame) -> DataFrame:
     """Pairs whose distance varies (sd > 0): drops pairs seen once or always
     at one distance.  Exact, from the distance range."""
@@ -158,15 +171,19 @@ def ranking_order(key_names: Sequence[str]) -> list[Column]:
 OUTPUT_COLUMNS = ("rank", "phrases", "mean", "sd", "count", "cov")
 
 
-def steadiest(stats: DataFrame, k: int = TOP_K, by: Sequence[str] = ()) -> DataFrame:
+def steadiest(stats: DataFrame, k: int = TOP_K, by: Sequence[str] = (), min_count: int | None = None) -> DataFrame:
     """The k pairs with the lowest non-zero sd, ranked 1..k (per ``by`` group).
 
+    With ``min_count``, the pairs seen at least that often are ranked instead,
+    those that always keep one distance included.
+
     Without groups this is a global top-k (``TakeOrderedAndProject``).  With
     groups, ``row_number() <= k`` lets Spark insert a partial per-group limit
     before the exchange, so each task ships at most k rows per group and a
     hot group cannot overload one reducer.
     """
-    keyed, key_names = _with_variance_key(varying_pairs(stats))
+    ranked_pairs = varying_pairs(stats) if min_count is None else stats.where(F.col("count") >= min_count)
+    keyed, key_names = _with_variance_key(ranked_pairs)
     order = ranking_order(key_names)
     if not by:
         top = keyed.orderBy(*order).limit(k)

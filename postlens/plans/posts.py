@@ -9,7 +9,7 @@ from postlens.functions.text import clean_text as clean_expr
 from postlens.functions.text import fold_text as fold_expr
 from postlens.functions.time import epoch_seconds, event_time as event_time_expr, local_time, utc_date
 from postlens.operators import collocations as col_ops
-from postlens.operators import counts, tagging, tracking
+from postlens.operators import counts, spikes, tagging, tracking
 from postlens.session import use_utc
 from postlens.sources.stopwords import default_stopwords, load_stopwords as load_stopwords_op
 from postlens.sources.tables import read_spread, read_table
@@ -80,6 +80,29 @@ def top_collocations(spark: SparkSession, root: str) -> DataFrame:
     return col_ops.top_collocations(posts, _stopwords(spark, root))
 
 
+def collocations_min_count(spark: SparkSession, root: str, min_count: int = 10) -> DataFrame:
+    """The 25 steadiest pairs among those seen at least ``min_count`` times, so
+    that fixed phrases come before frequent pairs with one stray distance."""
+    stats = col_ops.with_stats(col_ops.pair_moments(_pairs(spark, root, signed=False)))
+    return col_ops.steadiest(stats, min_count=min_count)
+
+
+def pair_stats_by_author(spark: SparkSession, root: str) -> DataFrame:
+    """Pair statistics of each author and the author's share of each phrase,
+    which tells templated texts from phrases that many people use."""
+    posts = _posts(spark, root).select(F.col("user.id_str").alias("user_id_str"), "text")
+    toks = col_ops.tokenize_posts(posts, _stopwords(spark, root), keep=("user_id_str",))
+    pairs = col_ops.skip_pairs(toks, keep=("user_id_str",))
+    return col_ops.pair_shares(pairs, by=("user_id_str",))
+
+
+def spike_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases that set each day's busiest hour apart from all other posts."""
+    posts = _posts(spark, root).select(epoch_seconds(F.col("timestamp_ms")).alias("seconds"), "text")
+    toks = col_ops.tokenize_posts(posts, _stopwords(spark, root), keep=("seconds",))
+    return spikes.peak_phrases(toks)
+
+
 def signed_collocations(spark: SparkSession, root: str) -> DataFrame:
     """Top 25 over pairs in both directions with signed distances."""
     posts = _posts(spark, root)
