@@ -18,7 +18,7 @@ import heapq
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +34,35 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
-#: Chunks whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_CHUNKS = 200_000
+#: Chunks, and pieces of them, whose ids a worker surely remembers; it keeps up to twice as many.
+REMEMBERED = 90_000
 LONGEST_REMEMBERED = 64
 
 
+class Recent(dict):
+    """Remembers what a function gave for the strings asked for last.
+
+    When it is full, its entries become the older half, from which those that
+    are asked for again come back.
+    """
+
+    def __init__(self, function: Callable[[str], bytes]):
+        super().__init__()
+        self.function = function
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
 class PerfectHash:
     """Minimal perfect hash: each of n keys has its own slot below n.
 
@@ -102,7 +126,8 @@ class Codec:
     def _prepare(self) -> None:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.packed = [rank.to_bytes(4, "little") for rank in self.ranks.values()]
-        self.memory: dict[str, bytes] = {}
+        self.pieces = Recent(lambda piece: self.encode_piece(piece.encode()))
+        self.chunks = Recent(self.encode_chunk)
         self.split = regex.compile(SPLIT)
 
     def encode_piece(self, piece: bytes) -> bytes:
@@ -136,17 +161,14 @@ class Codec:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode_chunk(self, chunk: str) -> bytes:
-        ids = b"".join([self.encode_piece(piece.encode()) for piece in self.split.findall(chunk)])
-        if len(chunk) <= LONGEST_REMEMBERED:
-            if len(self.memory) >= REMEMBERED_CHUNKS:
-                self.memory.clear()
-            self.memory[chunk] = ids
-        return ids
+        """Packed ids of a chunk; letters alone, with or without a space before them, are one piece."""
+        if chunk.isalpha() or chunk[0] == " " and chunk[1:].isalpha():
+            return self.pieces[chunk]
+        return b"".join(map(self.pieces.__getitem__, self.split.findall(chunk)))
 
     def encode(self, text: str) -> bytes:
         """Packed ids of a text."""
-        known = self.memory.get
-        return b"".join([known(chunk) or self.encode_chunk(chunk) for chunk in CHUNKS.findall(text)])
+        return b"".join(map(self.chunks.__getitem__, CHUNKS.findall(text)))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
