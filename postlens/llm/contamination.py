@@ -1,14 +1,15 @@
 """Benchmark items that leaked into training documents, exactly or edited.
 
-Every three-word window of an item is a possible seed.  The corpus says which
-are rare: a first pass counts the documents that hold each window.  In a second
-pass the rarest half of each item's seeds name the passages to compare, and
-Smith-Waterman alignment scores each passage against its item, so that changed,
-missing or added words lower the score instead of hiding the copy.
-
-Rarity is relative to the item, so an item that was copied into many documents
-keeps its seeds.  Documents are never shuffled; the items go to every executor,
-in blocks of bounded size.
+Every three-word window of an item is a seed.  Wherever a document holds one,
+Smith-Waterman alignment scores the passage around it against the item, so that
+changed, missing or added words lower the score instead of hiding the copy.
+
+Most seeds that documents share with an item by chance stand among other words.
+A score cannot be higher than the share of the item's words that the passage
+has, so these passages are passed over without an alignment, and no copy is lost.
+
+Documents are read once and never shuffled; the items go to every executor, in
+blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -52,6 +53,11 @@ def align(item: np.ndarray, passage: np.ndarray) -> float:
     return float(best) / (MATCH * len(item))
 
 
+def may_leak(item: np.ndarray, passage: np.ndarray) -> bool:
+    """Whether the passage has enough of the item's words for the least score, in any order."""
+    return np.count_nonzero((item[:, None] == passage).any(axis=1)) >= LEAST_SCORE * len(item)
+
+
 class Seeds:
     """Windows of items in sorted order, with the item and place that each comes from."""
 
@@ -61,9 +67,7 @@ class Seeds:
         self.hash = np.concatenate([*windows, np.zeros(0, np.uint64)])
         self.item = np.repeat(np.arange(len(items)), [len(w) for w in windows])
         self.place = np.concatenate([*(np.arange(len(w)) for w in windows), np.zeros(0, np.int64)]).astype(np.int64)
-        self._sort(np.argsort(self.hash, kind="stable"))
-
-    def _sort(self, order: np.ndarray) -> None:
+        order = np.argsort(self.hash, kind="stable")
         self.hash, self.item, self.place = self.hash[order], self.item[order], self.place[order]
         self.top = np.zeros(1 << 20, bool)  # a quick test by the first 20 bits
         self.top[self.hash >> np.uint64(44)] = True
@@ -76,16 +80,6 @@ class Seeds:
         good = (seed < len(self.hash)) & (self.hash[np.minimum(seed, len(self.hash) - 1)] == windows[at]) if len(self.hash) else np.zeros(0, bool)
         return at[good], seed[good]
 
-    def keep_rare(self, documents: dict[int, int]) -> None:
-        """Keep the seeds of each item that are no more frequent than its median."""
-        count = np.array([documents.get(int(h), 0) for h in self.hash.view(np.int64)])
-        keep = np.zeros(len(count), bool)
-        order = np.argsort(self.item, kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(self.item[order])) + 1):
-            if len(own):
-                keep[own] = count[own] <= np.median(count[own])
-        self._sort(np.flatnonzero(keep))
-
     def slack(self, item: int) -> int:
         """Words by which a copy may be shifted against its item within one passage."""
         return max(8, len(self.items[item][1]) // 2)
@@ -101,7 +95,8 @@ class Seeds:
                 passages.setdefault(item, set()).add((place - int(self.place[s])) // self.slack(item))
         for item, starts in passages.items():
             (name, own), slack = self.items[item], self.slack(item)
-            score = max(align(own, words[max(0, (start - 1) * slack) : (start + 2) * slack + len(own)]) for start in starts)
+            passed = (words[max(0, (start - 1) * slack) : (start + 2) * slack + len(own)] for start in starts)
+            score = max((align(own, passage) for passage in passed if may_leak(own, passage)), default=0.0)
             if score >= LEAST_SCORE:
                 yield name, score
 
@@ -115,34 +110,17 @@ def leak_columns(docs: DataFrame, benchmark: DataFrame) -> list[Column]:
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         seeds = Seeds([(r.item_id, words) for r in own if len(words := fold(r.text)) >= SEED_WORDS])
-        seeds.keep_rare(document_counts(docs, seeds))
         columns.append(_search(docs, seeds))
     return columns
 
 
-def document_counts(docs: DataFrame, seeds: Seeds) -> dict[int, int]:
-    """How many documents hold each seed."""
-    every = docs.sparkSession.sparkContext.broadcast(seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(every.value.hash), np.int64)
-        for batch in batches:
-            for text in batch.column(0).cast(pa.binary()).to_pylist():
-                total[np.unique(every.value.hits(fold(text))[1])] += 1
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(every.value.hash[seen].view(np.int64)), pa.array(total[seen])], names=["seed", "documents"])
-
-    counted = docs.select("text").mapInArrow(count, "seed long, documents long").groupBy("seed").agg(F.sum("documents").alias("documents"))
-    return {r.seed: r.documents for r in counted.collect()}
-
-
 def _search(docs: DataFrame, seeds: Seeds) -> Column:
-    rare = docs.sparkSession.sparkContext.broadcast(seeds)
+    every = docs.sparkSession.sparkContext.broadcast(seeds)
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64())]))
 
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = (rare.value.leaks(fold(text)) for text in texts.cast(pa.binary()).to_pylist())
+            found = (every.value.leaks(fold(text)) for text in texts.cast(pa.binary()).to_pylist())
             yield pa.array([[{"item_id": item, "score": score} for item, score in own] for own in found], kind)
 
     return F.arrow_udf(search, "array<struct<item_id: long, score: double>>").asNondeterministic()("text")
