@@ -20,9 +20,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies.
+
+    Five-word shingles: texts on one subject share many pairs of words without being copies.
+    """
     shared_dir(spark)
-    return near_duplicates.keep_one(docs)
+    return near_duplicates.keep_one(docs, width=5)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

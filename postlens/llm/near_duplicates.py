@@ -1,6 +1,7 @@
 """Near-duplicate documents by SetSketch registers.
 
-A document is the set of its two-word shingles.  Its sketch has one register
+A document is the set of its shingles, which are windows of a few words; the
+caller says how many.  Its sketch has one register
 for each of many hash functions: the smallest hash over the set, on a scale of
 small exponential steps and cut off at both ends.  Sketches of parts merge by
 taking the higher register, and registers of two sets agree about as often as
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.components import components
 from postlens.llm.storage import written
-from postlens.llm.words import PLACES, word_hashes
+from postlens.llm.words import PLACES, window_hashes, word_hashes
 
 #: Two sets at the limit miss all bands once in eight million times.
 BANDS, BAND_SIZE = 40, 5
@@ -37,6 +38,7 @@ FACTORS = np.random.default_rng(20).integers(0, 2**31, REGISTERS, dtype=np.uint3
 BAND_FACTORS = np.random.default_rng(5).integers(0, 2**63, BAND_SIZE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 STEP, RATE, TOP = np.log(1.001), 20.0, 65_535
 
+SHINGLE_WORDS = 2
 LEAST_SHARED = 80  # per cent of the union
 #: Pairs estimated under this are not compared in full: five standard deviations below the limit.
 LEAST_LIKELY = 0.66
@@ -48,10 +50,10 @@ BLOCK_CHARS = 16_000_000
 CHUNK = 4096
 
 
-def shingles(text: bytes | None) -> np.ndarray:
-    """Hashes of the distinct shingles in order; of the one word if there is no other."""
+def shingles(text: bytes | None, width: int = SHINGLE_WORDS) -> np.ndarray:
+    """Hashes of the distinct shingles of ``width`` words in order; of the whole text if it has fewer words."""
     words = word_hashes((text or b"").lower().split())
-    return np.unique(words[:-1] * PLACES[0] + words[1:] * PLACES[1] if len(words) > 1 else words)
+    return np.unique(window_hashes(words, min(width, len(words)))) if len(words) else words
 
 
 def registers(found: np.ndarray) -> np.ndarray:
@@ -88,8 +90,8 @@ def similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndar
     return (low + high) / 2
 
 
-def sketched(texts: pa.Array) -> pa.Array:
-    sets = [shingles(t) for t in texts.cast(pa.binary()).to_pylist()]
+def sketched(texts: pa.Array, width: int) -> pa.Array:
+    sets = [shingles(t, width) for t in texts.cast(pa.binary()).to_pylist()]
     return pa.StructArray.from_arrays(
         [
             pa.array([len(s) for s in sets], pa.int32()),
@@ -112,23 +114,27 @@ def share_enough(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * both >= LEAST_SHARED * (len(a) + len(b) - both)
 
 
-def alike(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:
+def alike(texts_a: pa.Array, texts_b: pa.Array, width: int) -> pa.Array:
     """Whether the full sets of two texts share enough of their union."""
     pairs = zip(texts_a.cast(pa.binary()).to_pylist(), texts_b.cast(pa.binary()).to_pylist(), strict=True)
-    return pa.array([share_enough(shingles(a), shingles(b)) for a, b in pairs], pa.bool_())
+    return pa.array([share_enough(shingles(a, width), shingles(b, width)) for a, b in pairs], pa.bool_())
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id and whether it is the one to keep.
 
     The component is the smallest doc_id that links can reach; links join texts
-    that share 80 % of their shingles.  A null or blank text has none and stays
+    that share 80 % of their shingles of ``width`` words.  A null or blank text has none and stays
     by itself.  Rows that repeat a doc_id are one document with several texts.
     """
-    each = written(docs.select("doc_id", F.arrow_udf(sketched, "size int, code binary, sketch binary").asNondeterministic()("text").alias("s")).select("doc_id", "s.size", "s.code", "s.sketch"), "sketches")
+
+    def sketch(texts: pa.Array) -> pa.Array:
+        return sketched(texts, width)
+
+    each = written(docs.select("doc_id", F.arrow_udf(sketch, "size int, code binary, sketch binary").asNondeterministic()("text").alias("s")).select("doc_id", "s.size", "s.code", "s.sketch"), "sketches")
     classes = each.where("size > 0 and doc_id is not null").groupBy("code").agg(F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     classes = written(classes, "classes")
-    found = link_classes(classes, docs.select("doc_id", "text"))
+    found = link_classes(classes, docs.select("doc_id", "text"), width)
     same = each.where("size > 0 and doc_id is not null").select("doc_id", "code").join(classes.select("code", "id"), "code")
     ids = same.join(found, same["id"] == found["node"], "left").select("doc_id", F.coalesce("component", "id").alias("component_id"))
     ids = ids.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
@@ -137,7 +143,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def link_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
+def link_classes(classes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Components (node, component) of the classes that are linked to another."""
     band = lambda i: F.xxhash64(i, F.substring("sketch", i * (2 * BAND_SIZE) + 1, F.lit(2 * BAND_SIZE)))
     bands = classes.select("id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("band"))
@@ -153,7 +159,7 @@ def link_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
         centres = placed.groupBy("band").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("centre"))
         pairs = placed.join(centres, "band").where("component != centre.component").select("id", F.col("centre.id").alias("other")).distinct()
         likely = _likely(pairs, near).groupBy("id").agg(F.max_by("other", F.struct("chance", "other")).alias("other"))
-        new = _confirmed(likely, near).checkpoint()
+        new = _confirmed(likely, near, width).checkpoint()
         links = new if links is None else links.unionByName(new)
         found = components(links)
 
@@ -164,10 +170,10 @@ def link_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
     apart = placed.join(largest, "band").where("component != largest").select("id").distinct()
     of = found.withColumnRenamed("node", "id")
     near = near.join(of, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    return components(links.unionByName(_compared(near.join(apart, "id", "left_semi"), near)))
+    return components(links.unionByName(_compared(near.join(apart, "id", "left_semi"), near, width)))
 
 
-def _compared(queries: DataFrame, near: DataFrame) -> DataFrame:
+def _compared(queries: DataFrame, near: DataFrame, width: int) -> DataFrame:
     """Links (a, b) between ``queries`` and all rows of ``near`` that are in other components.
 
     The queries go to every executor in blocks of bounded size, so that only
@@ -179,7 +185,7 @@ def _compared(queries: DataFrame, near: DataFrame) -> DataFrame:
     links = None
     for block in range(blocks):
         rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).select("id", "component", "sketch", "text").toArrow()
-        own = near.sparkSession.sparkContext.broadcast(Queries(rows))
+        own = near.sparkSession.sparkContext.broadcast(Queries(rows, width))
 
         def match(batches: Iterator[pa.RecordBatch], own=own) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -200,10 +206,11 @@ def band_keys(sketches: np.ndarray) -> np.ndarray:
 class Queries:
     """Documents that others are compared with, found by the bands of their sketches."""
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, rows: pa.Table, width: int):
+        self.width = width
         self.ids, self.components = (rows[name].to_numpy().astype(np.int64) for name in ("id", "component"))
         self.sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), "<u2").reshape(-1, REGISTERS)
-        self.sets = [shingles(text) for text in rows["text"].cast(pa.binary()).to_pylist()]
+        self.sets = [shingles(text, width) for text in rows["text"].cast(pa.binary()).to_pylist()]
         self.sizes = np.array([len(s) for s in self.sets], float)
         keys = band_keys(self.sketches).ravel()
         order = np.argsort(keys)
@@ -217,7 +224,7 @@ class Queries:
         at = at[self.components[at] != component]
         if not len(at):
             return
-        own = shingles(text)
+        own = shingles(text, self.width)
         same = np.broadcast_to(np.frombuffer(sketch, "<u2"), (len(at), REGISTERS))
         chance = similarity(same, self.sketches[at], np.full(len(at), float(len(own))), self.sizes[at])
         joined = set()
@@ -249,15 +256,19 @@ def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return both.select("id", "other", chance.alias("chance")).where(F.col("chance") >= LEAST_LIKELY)
 
 
-def _confirmed(pairs: DataFrame, near: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, near: DataFrame, width: int) -> DataFrame:
     """Links (a, b): the pairs whose full sets share enough."""
     side = lambda key, name: near.select(F.col("id").alias(key), F.col("text").alias(name)).join(_sendable(pairs.select(key).distinct()), key)
     pairs = pairs.checkpoint()
     both = pairs.join(side("id", "text_a"), "id").join(side("other", "text_b"), "other")
-    return both.where(F.arrow_udf(alike, "boolean")("text_a", "text_b")).select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+
+    def confirm(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:
+        return alike(texts_a, texts_b, width)
+
+    return both.where(F.arrow_udf(confirm, "boolean")("text_a", "text_b")).select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
 
 
-def keep_one(docs: DataFrame) -> DataFrame:
+def keep_one(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """The documents that stand for their group of near copies; of a doc_id's rows, all stay."""
-    gone = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    gone = near_duplicates(docs, width).where("not kept").select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)

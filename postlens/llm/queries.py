@@ -39,9 +39,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
-    """The group of near copies of every document."""
+    """The group of near copies of every document, by two-word shingles."""
     shared_dir(spark)
-    return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"), width=2)
 
 
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
