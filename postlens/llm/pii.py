@@ -5,7 +5,8 @@ code the second time it is named, say.  The field labels every token that has
 a digit or an ``@``.  Neighbours in the text are linked, and so is each token
 with the last one before it of the same digits or letters, however far away.
 Messages along these links (loopy belief propagation) let a sure label carry
-over to the other mentions in the document.
+over to the other mentions in the document.  Shapes that nearly always belong
+to personal data are enough by themselves.
 
 The fixed forms label a bounded sample of documents, from which the weights
 are learned.  What the forms find is always kept; the field only adds spans.
@@ -31,6 +32,8 @@ EDGE = ".,;:!?\"'<>[]{}|#*$%&="
 LABELS = ("none", *KINDS)
 SENT_ROUNDS = 5
 SURE = 0.7
+#: Parts of phone numbers, such as +1, also stand in other text; alone they are no number.
+LEAST_PHONE_DIGITS = 7
 
 
 class Token:
@@ -112,8 +115,8 @@ class Field:
         """Spans (start, end, kind, whether a fixed form found it), in order."""
         by_rule = find(text or "")
         out = [(*s, True) for s in by_rule]
-        if by_rule:  # without a sure label there is nothing to carry over
-            found = tokens(text)
+        found = tokens(text or "")
+        if found:
             labels = rule_labels(found, sorted(by_rule))
             chance = self.beliefs(found, labels, text)
             best = chance.argmax(axis=1)
@@ -124,7 +127,7 @@ class Field:
                     added[-1] = (added[-1][0], t.end, kind, False)
                 else:
                     added.append((t.start, t.end, kind, False))
-            out += added
+            out += [s for s in added if s[2] != "phone" or len(re.findall("[0-9]", text[s[0] : s[1]])) >= LEAST_PHONE_DIGITS]
         return sorted(out, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
