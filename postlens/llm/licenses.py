@@ -1,9 +1,15 @@
 """Licence notices in documents, found by their likeness to templates.
 
-Lines, and whole texts where a notice runs over several lines, become distinct
-word pairs.  A template is compared only with texts whose number of pairs
-allows a Dice coefficient as high as asked for: that bound turns into a join
-on the number of pairs, so most lines meet no template at all.
+Texts become distinct word pairs, which a Dice coefficient compares.  Lines are
+compared with the templates whose number of pairs allows a coefficient as high
+as asked for: that bound turns into a join on the number of pairs, so most
+lines meet no template at all.
+
+Notices also run over several lines or stand inside a longer one.  A passage
+that is like enough to a template has at least one of any third of its pairs.
+So each template names its longest pairs, which other text seldom has, and
+where a document has one, the passage of the template's length is compared.
+This also finds whole licences, by the notice or the heading in them.
 """
 
 from __future__ import annotations
@@ -24,6 +30,9 @@ TEMPLATES = [
     ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
@@ -36,6 +45,11 @@ def words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"(?:[^\p{L}\p{N}.]|\.(?![\p{L}\p{N}]))+", " ")), " ")
 
 
+def word_pairs(split: Column) -> Column:
+    """The pairs of neighbours in an array of words."""
+    return F.transform(F.slice(split, 2, F.size(split)), lambda word, i: F.concat_ws(" ", F.get(split, i), word))
+
+
 def with_pairs(texts: DataFrame, text: str, most: int | None = None) -> DataFrame:
     """Rows with ``pairs``, the distinct pairs of neighbouring words of a text column.
 
@@ -46,27 +60,61 @@ def with_pairs(texts: DataFrame, text: str, most: int | None = None) -> DataFram
     split = texts.withColumn("words", F.explode(F.array(words(F.col(text)))))
     if most is not None:
         split = split.where(F.size(F.array_distinct("words")) <= most + 1)
-    pairs = F.transform(F.slice("words", 2, F.size("words")), lambda word, i: F.concat_ws(" ", F.get("words", i), word))
-    return split.withColumn("pairs", F.array_distinct(pairs)).drop("words")
+    return split.withColumn("pairs", F.array_distinct(word_pairs(F.col("words")))).drop("words")
+
+
+def with_anchors(templates: DataFrame, least: float) -> DataFrame:
+    """Templates with their pairs, length in words, and ``anchors`` (pair, place), of which every notice has one."""
+    split = templates.select("license", F.explode(F.array(words(F.col("template")))).alias("words"))
+    split = split.select("license", F.size("words").alias("length"), F.explode(F.array(word_pairs(F.col("words")))).alias("every"))
+    split = split.withColumn("template_pairs", F.array_distinct("every")).withColumn("m", F.size("template_pairs")).where("m > 0")
+    longest = F.sort_array(F.transform("template_pairs", lambda p: F.struct(F.length(p).alias("chars"), p.alias("pair"))), asc=False)
+    enough = F.col("m") - F.floor(least / (2 - least) * F.col("m")).cast("int") + 1
+    chosen = F.transform(F.slice(longest, 1, enough), lambda p: p["pair"])
+    placed = F.transform("every", lambda p, i: F.struct(p.alias("pair"), i.alias("place")))
+    split = split.withColumn("chosen", chosen)
+    return split.withColumn("anchors", F.filter(placed, lambda a: F.array_contains("chosen", a["pair"]))).drop("every")
+
+
+def passages(docs: DataFrame, known: DataFrame, least: float) -> DataFrame:
+    """Whole texts, and passages around anchors, that are like a template: doc_id, license, whole, dice, notice."""
+    longer = lambda pair: F.sort_array(F.transform(F.split(pair, " "), lambda w: F.struct(F.length(w).alias("chars"), w.alias("word"))), asc=False)[0]["word"]
+    telling = [r.word for r in known.select(F.explode("chosen").alias("pair")).select(longer(F.col("pair")).alias("word")).distinct().orderBy("word").collect()]
+    split = docs.select("doc_id", "text", F.explode(F.array(words(F.col("text")))).alias("words")).where(F.arrays_overlap("words", F.array(*map(F.lit, telling)).cast("array<string>")))
+    split = split.withColumn("every", F.explode(F.array(word_pairs(F.col("words")))))
+    near = split.join(F.broadcast(known), F.arrays_overlap("every", "chosen"))
+
+    hits = F.filter(F.transform("every", lambda p, i: F.struct(p.alias("pair"), i.alias("place"))), lambda h: F.array_contains("chosen", h["pair"]))
+    starts = F.array_distinct(F.flatten(F.transform(hits, lambda h: F.transform(F.filter("anchors", lambda a: a["pair"] == h["pair"]), lambda a: h["place"] - a["place"]))))
+    part = lambda own: F.struct(own.alias("words"), F.lit(None).cast("string").alias("text"))
+    cut = F.transform(starts, lambda at: part(F.slice("words", F.greatest(at, F.lit(0)) + 1, F.col("length") + F.least(at, F.lit(0)))))
+    all_of_it = F.when(F.size(F.array_distinct("every")) <= F.ceil((2 - least) / least * F.col("m")), F.array(F.struct("words", "text")))
+    near = near.select("doc_id", "license", "template_pairs", "m", F.explode(F.concat(cut, F.coalesce(all_of_it, F.array().cast("array<struct<words: array<string>, text: string>>")))).alias("own"))
+    near = near.withColumn("pairs", F.explode(F.array(F.array_distinct(word_pairs(F.col("own.words"))))))
+    dice = 2 * F.size(F.array_intersect("pairs", "template_pairs")) / (F.size("pairs") + F.col("m"))
+    notice = F.coalesce("own.text", F.array_join("own.words", " "))
+    return near.select("doc_id", "license", F.col("own.text").isNotNull().alias("whole"), dice.alias("dice"), notice.alias("notice")).where(F.col("dice") >= least)
 
 
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = LEAST_DICE) -> DataFrame:
     """A row for each document and licence found in it, with the highest Dice coefficient and its text.
 
+    Lines and whole texts go before passages, whose text is given as lower-case words.
+
     Null and empty texts, and texts of one word, hold no notice.  Rows that
     repeat a doc_id count as one document.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(TEMPLATES if templates is None else templates, "license string, template string")
-    known = with_pairs(known, "template").select("license", F.col("pairs").alias("template_pairs"), F.size("pairs").alias("m"))
+    given = spark.createDataFrame(TEMPLATES if templates is None else templates, "license string, template string")
+    known = with_pairs(given, "template").select("license", F.col("pairs").alias("template_pairs"), F.size("pairs").alias("m"))
     bound = least / (2 - least)  # the smaller set over the larger, at least
     known = known.withColumn("n", F.explode(F.sequence(F.ceil(bound * F.col("m")), F.floor(F.col("m") / bound)).cast("array<int>")))
 
     longest = known.agg(F.max("n")).first()[0] or 0
 
-    lines = F.split("text", "\n")
-    units = docs.select("doc_id", F.explode(F.when(F.size(lines) > 1, F.concat(lines, F.array("text"))).otherwise(lines)).alias("notice"))
+    units = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("notice"))
     near = with_pairs(units, "notice", longest).withColumn("n", F.size("pairs")).join(F.broadcast(known), "n")
     dice = 2 * F.size(F.array_intersect("pairs", "template_pairs")) / (F.col("n") + F.col("m"))
-    found = near.select("doc_id", "license", dice.alias("dice"), "notice").where(F.col("dice") >= least)
-    return found.groupBy("doc_id", "license").agg(F.max(F.struct("dice", "notice")).alias("best")).select("doc_id", "license", "best.dice", "best.notice")
+    found = near.select("doc_id", "license", F.lit(True).alias("whole"), dice.alias("dice"), "notice").where(F.col("dice") >= least)
+    found = found.unionByName(passages(docs, with_anchors(given, least), least))
+    return found.groupBy("doc_id", "license").agg(F.max(F.struct("whole", "dice", "notice")).alias("best")).select("doc_id", "license", "best.dice", "best.notice")
