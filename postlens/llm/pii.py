@@ -32,7 +32,7 @@ EDGE = ".,;:!?\"'<>[]{}|#*$%&="
 LABELS = ("none", *KINDS)
 SENT_ROUNDS = 5
 SURE = 0.7
-#: Parts of phone numbers, such as +1, also stand in other text; alone they are no number.
+#: Parts of phone numbers, such as +1, also stand in other text; in a text without sure data they are no number.
 LEAST_PHONE_DIGITS = 7
 
 
@@ -127,7 +127,7 @@ class Field:
                     added[-1] = (added[-1][0], t.end, kind, False)
                 else:
                     added.append((t.start, t.end, kind, False))
-            out += [s for s in added if s[2] != "phone" or len(re.findall("[0-9]", text[s[0] : s[1]])) >= LEAST_PHONE_DIGITS]
+            out += [s for s in added if by_rule or s[2] != "phone" or len(re.findall("[0-9]", text[s[0] : s[1]])) >= LEAST_PHONE_DIGITS]
         return sorted(out, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
