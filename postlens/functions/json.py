@@ -27,8 +27,20 @@ def parse_post(text: Column) -> Column:
     or none.
     """
     elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), RAW_POST_SCHEMA, STRICT)
-    single = F.filter(F.array(elements), lambda own: F.size(own) == 1)
-    return F.get(F.get(single, F.lit(0)), F.lit(0))
+    single = F.get(F.filter(F.array(elements), lambda own: F.size(own) == 1), F.lit(0))
+    fields = F.transform(single, lambda p: F.struct(*[p[f].alias(f) for f in POST_FIELDS], exact_id(p["id"], text).alias("exact_id")))
+    return F.get(fields, F.lit(0))
+
+
+def exact_id(v: Column, text: Column) -> Column:
+    """The id of a post's text if it is written with an exponent, else null.
+
+    A variant holds such a number as a double, which keeps 15 digits; read as a
+    decimal it keeps all.  Decimals are rounded, so one with a fraction differs
+    from the other.
+    """
+    whole, fine = (F.from_json(text, f"id decimal(38,{scale})", STRICT)["id"] for scale in (0, 19))
+    return F.when(F.schema_of_variant(v).isin("DOUBLE", "FLOAT") & F.coalesce(whole.try_cast("decimal(38,19)") == fine, F.lit(True)), whole)
 
 
 def is_object(parsed: Column) -> Column:
@@ -41,21 +53,22 @@ def string_field(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def decimal_id_field(v: Column) -> Column:
+def decimal_id_field(v: Column, exact: Column) -> Column:
     """The value as decimal(38,0) when it is a JSON number with an integral
-    value below 1e38 (``7``, ``7.0`` or ``7e0``), else null."""
+    value below 1e38 (``7``, ``7.0`` or ``7e0``), else null; ``exact`` is what
+    :func:`exact_id` gives."""
     kind = F.schema_of_variant(v)
     d = F.try_variant_get(v, "$", "double")
     integral_double = kind.isin("DOUBLE", "FLOAT") & (F.rint(d) == d) & (F.abs(d) < F.lit(1e38))
     return F.when(kind.rlike(INTEGRAL), F.try_variant_get(v, "$", "decimal(38,0)")).when(
-        integral_double, d.cast("decimal(38,0)")
+        integral_double, exact
     )
 
 
 def post_columns(parsed: Column) -> dict[str, Column]:
     """Typed post columns from :func:`parse_post` output, by name."""
     cols = {
-        "id": decimal_id_field(parsed["id"]),
+        "id": decimal_id_field(parsed["id"], parsed["exact_id"]),
         "id_str": string_field(parsed["id_str"]),
         "created_at": string_field(parsed["created_at"]),
         "text": string_field(parsed["text"]),

@@ -52,3 +52,11 @@ def test_ranking_starts_no_job_before_an_action(spark, sf0001):
         assert not [i for i in context.statusTracker().getJobIdsForGroup("building") if context.statusTracker().getJobInfo(i).stageIds[1:]]
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_ids_keep_all_digits_in_any_notation(spark):
+    ids = {"5.306763658107746e+16": 53067636581077460, "1.2345678901234567890e19": 12345678901234567890, "7.0": 7, "70e-1": 7, "-1.5e1": -15}
+    ids |= {"7.5": None, "75e-1": None, "9007199254740993.5e0": None, "5e-324": None, "1e39": None, '"7"': None, "true": None}
+    feed = spark.createDataFrame([(i, f'{{"id":{text}}}') for i, text in enumerate(ids)], "offset long, value string")
+    got = {r.offset: r.id for r in decode_posts(feed.withColumn("value", F.col("value").cast("binary")), keep=("offset",)).collect()}
+    assert [got[i] for i in range(len(ids))] == list(ids.values())
