@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from postlens.llm.storage import small_batches
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words with the space before them, and white space.  No match of SPLIT crosses
@@ -34,8 +36,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
-#: Chunks, and pieces of them, whose ids a worker surely remembers; it keeps up to twice as many.
-REMEMBERED = 90_000
+#: Chunks, and pieces of them, whose ids a task surely remembers; it keeps up to twice as many (20 MB of each).
+REMEMBERED = 60_000
 LONGEST_REMEMBERED = 64
 
 
@@ -130,6 +132,12 @@ class Codec:
         self.chunks = Recent(self.encode_chunk)
         self.split = regex.compile(SPLIT)
 
+    def forget(self) -> None:
+        """Drop what is remembered of earlier texts."""
+        for memory in (self.pieces, self.chunks):
+            memory.clear()
+            memory.older = {}
+
     def encode_piece(self, piece: bytes) -> bytes:
         """Packed ids of one piece of text."""
         i = self.hash.find(piece)
@@ -187,7 +195,7 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 class Tokenizer:
-    """Column functions that encode and decode with one vocabulary.
+    """A column function that encodes texts with one vocabulary and decodes the ids again.
 
     The vocabulary is sent to each executor once.  It is as large as its file
     (some MB at most) and does not grow with the data.
@@ -196,25 +204,24 @@ class Tokenizer:
     def __init__(self, spark: SparkSession, path: str | None = None):
         codec = spark.sparkContext.broadcast(Codec(read_ranks(path)))
 
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                yield pa.array([None if t is None else codec.value.encode(t) for t in texts.to_pylist()], pa.binary())
-
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for ids in batches:
-                yield pa.array([None if i is None else codec.value.decode(i) for i in ids.to_pylist()], pa.binary())
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            try:
+                for texts in batches:
+                    ids = [None if t is None else codec.value.encode(t) for t in texts.to_pylist()]
+                    back = [None if i is None else codec.value.decode(i) for i in ids]
+                    yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(back, pa.binary())], names=["ids", "decoded"])
+            finally:  # the process outlives the task
+                codec.value.forget()
 
-        # Marked as nondeterministic so that no column is encoded twice.
-        self._encode = F.arrow_udf(encode, "binary").asNondeterministic()
-        self._decode = F.arrow_udf(decode, "binary").asNondeterministic()
+        # Marked as nondeterministic so that no text is encoded twice.
+        self._round_trip = F.arrow_udf(round_trip, "ids binary, decoded binary").asNondeterministic()
 
-    def encode(self, text: Column) -> Column:
-        """Packed token ids of a text; null gives null, an empty text no ids."""
-        return self._encode(text)
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the packed token ``ids`` of a text and the UTF-8 bytes ``decoded`` from them.
 
-    def decode(self, ids: Column) -> Column:
-        """The UTF-8 bytes that packed ids stand for; null gives null."""
-        return self._decode(ids)
+        A null text gives two nulls, an empty text no ids.
+        """
+        return self._round_trip(text)
 
 
 def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -223,9 +230,12 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     A null text counts as empty.  Repeated rows are encoded each by itself; an
     input column of the same name as an added one is replaced.
     """
-    tokenizer = Tokenizer(docs.sparkSession, path)
-    encoded = docs.withColumn("token_ids", tokenizer.encode(F.coalesce("text", F.lit(""))))
-    return encoded.withColumn("decoded_text", tokenizer.decode(F.col("token_ids")))
+    small_batches(docs.sparkSession)
+    added = {"token_ids": "ids", "decoded_text": "decoded"}
+    own = [c for c in docs.columns if c not in added]
+    both = Tokenizer(docs.sparkSession, path).round_trip(F.coalesce("text", F.lit("")))
+    encoded = docs.select(F.struct(*own).alias("doc"), both.alias("tokens"))
+    return encoded.select("doc.*", *(F.col(f"tokens.{field}").alias(name) for name, field in added.items()))
 
 
 def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:

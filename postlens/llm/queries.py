@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.llm import bpe, contamination, html_text, langid, licenses, near_duplicates, pii, quality, token_counts, url_filter
+from postlens.llm import bpe, contamination, filter_audit, html_text, langid, licenses, near_duplicates, pii, quality, resampling, secrets, token_counts, url_filter
 from postlens.session import shared_dir
 from postlens.sources.tables import read_table
 
@@ -63,3 +63,18 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document."""
     return langid.held_out_languages(read_table(spark, root, "documents"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, keys and tokens in every document."""
+    return secrets.secrets(read_table(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each source, in every order."""
+    return filter_audit.audit(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of all documents by likeness to the benchmark, and the tenth that is drawn."""
+    return resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

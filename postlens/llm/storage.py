@@ -1,11 +1,19 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables in the folder that all executors share, and the size of what Python reads at a time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from postlens.session import new_work_dir
 
+#: Rows of whole texts that a Python process holds at a time.
+BATCH_ROWS = 500
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let Spark hand whole texts to Python in batches of at most BATCH_ROWS rows, for the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """The rows, written as a table and read back.
