@@ -36,8 +36,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
-#: Chunks, and pieces of them, whose ids a task surely remembers; it keeps up to twice as many (20 MB of each).
-REMEMBERED = 60_000
+#: Chunks and pieces whose ids a process surely remembers; it keeps up to twice as many (about 80 MB).
+REMEMBERED = 160_000
 LONGEST_REMEMBERED = 64
 
 
@@ -128,16 +128,9 @@ class Codec:
     def _prepare(self) -> None:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.packed = [rank.to_bytes(4, "little") for rank in self.ranks.values()]
-        self.pieces = Recent(lambda piece: self.encode_piece(piece.encode()))
-        self.chunks = Recent(self.encode_chunk)
+        self.known = Recent(self.encode_chunk)
         self.split = regex.compile(SPLIT)
 
-    def forget(self) -> None:
-        """Drop what is remembered of earlier texts."""
-        for memory in (self.pieces, self.chunks):
-            memory.clear()
-            memory.older = {}
-
     def encode_piece(self, piece: bytes) -> bytes:
         """Packed ids of one piece of text."""
         i = self.hash.find(piece)
@@ -169,14 +162,15 @@ class Codec:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode_chunk(self, chunk: str) -> bytes:
-        """Packed ids of a chunk; letters alone, with or without a space before them, are one piece."""
+        """Packed ids of a chunk, which is one piece (letters with or without a space before them) or several."""
         if chunk.isalpha() or chunk[0] == " " and chunk[1:].isalpha():
-            return self.pieces[chunk]
-        return b"".join(map(self.pieces.__getitem__, self.split.findall(chunk)))
+            return self.encode_piece(chunk.encode())
+        pieces = self.split.findall(chunk)
+        return self.encode_piece(chunk.encode()) if len(pieces) == 1 else b"".join(map(self.known.__getitem__, pieces))
 
     def encode(self, text: str) -> bytes:
         """Packed ids of a text."""
-        return b"".join(map(self.chunks.__getitem__, CHUNKS.findall(text)))
+        return b"".join(map(self.known.__getitem__, CHUNKS.findall(text)))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
@@ -205,13 +199,10 @@ class Tokenizer:
         codec = spark.sparkContext.broadcast(Codec(read_ranks(path)))
 
         def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            try:
-                for texts in batches:
-                    ids = [None if t is None else codec.value.encode(t) for t in texts.to_pylist()]
-                    back = [None if i is None else codec.value.decode(i) for i in ids]
-                    yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(back, pa.binary())], names=["ids", "decoded"])
-            finally:  # the process outlives the task
-                codec.value.forget()
+            for texts in batches:
+                ids = [None if t is None else codec.value.encode(t) for t in texts.to_pylist()]
+                back = [None if i is None else codec.value.decode(i) for i in ids]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(back, pa.binary())], names=["ids", "decoded"])
 
         # Marked as nondeterministic so that no text is encoded twice.
         self._round_trip = F.arrow_udf(round_trip, "ids binary, decoded binary").asNondeterministic()
