@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.storage import written_and_seen
 
 #: A small graph is kept in few partitions, however many the links came in.
 LINKS_PER_TASK = 500_000
@@ -20,14 +21,13 @@ def components(links: DataFrame) -> DataFrame:
     minimum by node and a join, so a node with many links is summed up before
     the shuffle.  The links are written down after each round.
     """
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _to_smallest(both, "b > a")
         small = _to_smallest(large, "b <= a").distinct()
-        edges = small.checkpoint()
-        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        edges, now = written_and_seen(small, "links", F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
         edges = edges.coalesce(1 + now[0] // LINKS_PER_TASK)
         if now == before:
             break

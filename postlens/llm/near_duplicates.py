@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.components import components
-from postlens.llm.storage import written
+from postlens.llm.storage import small_batches, written, written_and_seen
 from postlens.llm.words import PLACES, window_hashes, word_hashes
 
 #: Two sets at the limit miss all bands once in eight million times.
@@ -131,6 +131,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     def sketch(texts: pa.Array) -> pa.Array:
         return sketched(texts, width)
 
+    small_batches(docs.sparkSession)
     each = written(docs.select("doc_id", F.arrow_udf(sketch, "size int, code binary, sketch binary").asNondeterministic()("text").alias("s")).select("doc_id", "s.size", "s.code", "s.sketch"), "sketches")
     classes = each.where("size > 0 and doc_id is not null").groupBy("code").agg(F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     classes = written(classes, "classes")
@@ -159,7 +160,7 @@ def link_classes(classes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
         centres = placed.groupBy("band").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("centre"))
         pairs = placed.join(centres, "band").where("component != centre.component").select("id", F.col("centre.id").alias("other")).distinct()
         likely = _likely(pairs, near).groupBy("id").agg(F.max_by("other", F.struct("chance", "other")).alias("other"))
-        new = _confirmed(likely, near, width).checkpoint()
+        new = written(_confirmed(likely, near, width), "links")
         links = new if links is None else links.unionByName(new)
         found = components(links)
 
@@ -170,21 +171,25 @@ def link_classes(classes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     apart = placed.join(largest, "band").where("component != largest").select("id").distinct()
     of = found.withColumnRenamed("node", "id")
     near = near.join(of, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    return components(links.unionByName(_compared(near.join(apart, "id", "left_semi"), near, width)))
+    more, (count,) = written_and_seen(_compared(near.join(apart, "id", "left_semi"), near, width), "joined", F.count(F.lit(1)))
+    if not count:
+        return found
+    joined = components(more)
+    to = joined.select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    return found.join(to, "component", "left").select("node", F.coalesce("joined", "component").alias("component")).unionByName(joined)
 
 
 def _compared(queries: DataFrame, near: DataFrame, width: int) -> DataFrame:
-    """Links (a, b) between ``queries`` and all rows of ``near`` that are in other components.
+    """Pairs (a, b) of components that a link joins between ``queries`` and any row of ``near``.
 
     The queries go to every executor in blocks of bounded size, so that only
     links become rows, and not the pairs that were compared.
     """
-    queries = queries.checkpoint()
-    chars = queries.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + chars // BLOCK_CHARS
+    queries, (chars,) = written_and_seen(queries, "queries", F.sum(F.length("text")))
+    blocks = 1 + (chars or 0) // BLOCK_CHARS
     links = None
     for block in range(blocks):
-        rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).select("id", "component", "sketch", "text").toArrow()
+        rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).select("component", "sketch", "text").toArrow()
         own = near.sparkSession.sparkContext.broadcast(Queries(rows, width))
 
         def match(batches: Iterator[pa.RecordBatch], own=own) -> Iterator[pa.RecordBatch]:
@@ -192,7 +197,7 @@ def _compared(queries: DataFrame, near: DataFrame, width: int) -> DataFrame:
                 found = [link for row in zip(*(c.to_pylist() for c in batch.columns), strict=True) for link in own.value.links(*row)]
                 yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-        new = near.select("id", "component", "sketch", F.encode("text", "utf-8")).mapInArrow(match, "a long, b long")
+        new = near.select("component", "sketch", F.encode("text", "utf-8")).mapInArrow(match, "a long, b long")
         links = new if links is None else links.unionByName(new)
     return links
 
@@ -208,7 +213,7 @@ class Queries:
 
     def __init__(self, rows: pa.Table, width: int):
         self.width = width
-        self.ids, self.components = (rows[name].to_numpy().astype(np.int64) for name in ("id", "component"))
+        self.components = rows["component"].to_numpy().astype(np.int64)
         self.sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), "<u2").reshape(-1, REGISTERS)
         self.sets = [shingles(text, width) for text in rows["text"].cast(pa.binary()).to_pylist()]
         self.sizes = np.array([len(s) for s in self.sets], float)
@@ -216,8 +221,8 @@ class Queries:
         order = np.argsort(keys)
         self.keys, self.rows = keys[order], (order // BANDS).astype(np.int32)
 
-    def links(self, doc_id: int, component: int, sketch: bytes, text: bytes) -> Iterator[tuple[int, int]]:
-        """Links of a document with those of another component; one for each component is enough."""
+    def links(self, component: int, sketch: bytes, text: bytes) -> Iterator[tuple[int, int]]:
+        """The other components that a document is linked to, each with its own."""
         own_keys = band_keys(np.frombuffer(sketch, "<u2"))[0]
         first, last = np.searchsorted(self.keys, own_keys), np.searchsorted(self.keys, own_keys, side="right")
         at = np.unique(np.concatenate([self.rows[i:j] for i, j in zip(first, last, strict=True)]))
@@ -231,13 +236,13 @@ class Queries:
         for i in at[np.argsort(-chance)][: np.count_nonzero(chance >= LEAST_LIKELY)]:
             if self.components[i] not in joined and share_enough(own, self.sets[i]):
                 joined.add(self.components[i])
-                yield doc_id, int(self.ids[i])
+                yield component, int(self.components[i])
 
 
 def _sendable(ids: DataFrame) -> DataFrame:
     """Ids to join with: sent to every executor if they are few, else shuffled."""
-    ids = ids.checkpoint()
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    ids, (count,) = written_and_seen(ids, "ids", F.count(F.lit(1)))
+    return F.broadcast(ids) if count <= BROADCAST_IDS else ids
 
 
 def _placed(members: DataFrame, found: DataFrame | None) -> DataFrame:
@@ -258,8 +263,8 @@ def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, near: DataFrame, width: int) -> DataFrame:
     """Links (a, b): the pairs whose full sets share enough."""
+    pairs = written(pairs, "pairs")
     side = lambda key, name: near.select(F.col("id").alias(key), F.col("text").alias(name)).join(_sendable(pairs.select(key).distinct()), key)
-    pairs = pairs.checkpoint()
     both = pairs.join(side("id", "text_a"), "id").join(side("other", "text_b"), "other")
 
     def confirm(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:

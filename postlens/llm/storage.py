@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from postlens.session import new_work_dir
 
@@ -22,4 +22,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def written_and_seen(df: DataFrame, name: str, *values: Column) -> tuple[DataFrame, list]:
+    """Like :func:`written`, with aggregates over the rows that the same job works out."""
+    seen = Observation()
+    table = written(df.observe(seen, *(v.alias(f"v{i}") for i, v in enumerate(values))), name)
+    return table, [seen.get.get(f"v{i}") for i in range(len(values))]
