@@ -13,23 +13,26 @@ from pyspark.sql import functions as F
 
 # Fields the jobs read from a post record.
 POST_FIELDS = ("id", "id_str", "created_at", "text", "lang", "timestamp_ms", "user")
-RAW_POST_SCHEMA = "array<struct<" + ", ".join(f"{f}: {'struct<id_str: variant>' if f == 'user' else 'variant'}" for f in POST_FIELDS) + ">>"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Integral JSON numbers, as variant reports them.
 INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
 
 
-def parse_post(text: Column) -> Column:
+def parse_post(text: Column, also: tuple[str, ...] = ()) -> Column:
     """Parse JSON text into a struct of variant fields; null unless it is one JSON object.
 
+    ``also`` names top-level fields to read besides POST_FIELDS.
+
     The parser stops after the first value of a text, so the text is read as
     the content of an array: anything besides one object makes more elements,
     or none.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), RAW_POST_SCHEMA, STRICT)
+    fields = (*POST_FIELDS, *also)
+    kinds = ", ".join(f"{f}: {'struct<id_str: variant>' if f == 'user' else 'variant'}" for f in fields)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{kinds}>>", STRICT)
     single = F.get(F.filter(F.array(elements), lambda own: F.size(own) == 1), F.lit(0))
-    fields = F.transform(single, lambda p: F.struct(*[p[f].alias(f) for f in POST_FIELDS], exact_id(p["id"], text).alias("exact_id")))
-    return F.get(fields, F.lit(0))
+    posts = F.transform(single, lambda p: F.struct(*[p[f].alias(f) for f in fields], exact_id(p["id"], text).alias("exact_id")))
+    return F.get(posts, F.lit(0))
 
 
 def exact_id(v: Column, text: Column) -> Column:
@@ -53,6 +56,11 @@ def string_field(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
+def long_field(v: Column) -> Column:
+    """The value as a bigint when it is a JSON integer in its range, else null."""
+    return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
+
+
 def decimal_id_field(v: Column, exact: Column) -> Column:
     """The value as decimal(38,0) when it is a JSON number with an integral
     value below 1e38 (``7``, ``7.0`` or ``7e0``), else null; ``exact`` is what

@@ -9,8 +9,8 @@ from postlens.functions.text import clean_text as clean_expr
 from postlens.functions.text import fold_text as fold_expr
 from postlens.functions.time import epoch_seconds, event_time as event_time_expr, local_time, utc_date
 from postlens.operators import collocations as col_ops
-from postlens.operators import counts, spikes, tagging, tracking
-from postlens.session import use_utc
+from postlens.operators import counts, influence, spikes, tagging, threads, tracking, unify
+from postlens.session import new_work_dir, use_utc
 from postlens.sources.stopwords import default_stopwords, load_stopwords as load_stopwords_op
 from postlens.sources.tables import read_spread, read_table
 from postlens.streaming.jobs import keyed_messages as keyed
@@ -191,6 +191,30 @@ def keyed_messages(spark: SparkSession, root: str) -> DataFrame:
     return keyed(_posts_as_read(spark, root))
 
 
+def reply_threads(spark: SparkSession, root: str) -> DataFrame:
+    """Whole conversations: posts, accounts, how long each ran and what of it never landed."""
+    return threads.reply_threads(_posts_as_read(spark, root))
+
+
+def account_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts by who replies to them and reposts them, and by how influential those are."""
+    return influence.account_influence(_posts_as_read(spark, root))
+
+
+def posts_unified(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Merge the typed posts, the feed and the landed archive into the table at ``path``.
+
+    Each post has one current row there.  By default a new table starts.
+    """
+    use_utc(spark)
+    landings = unify.typed_landings(read_table(spark, root, "posts"))
+    landings = landings.unionByName(unify.feed_landings(read_spread(spark, root, "feed_messages")))
+    landings = landings.unionByName(unify.archive_landings(read_spread(spark, root, "archive_lines")))
+    table = unify.PostTable(spark, path or new_work_dir(spark, "posts_unified"))
+    table.merge(landings)
+    return table.read()
+
+
 # Keyed messages, in DuckDB SQL over a view ``posts``.
 KEYED_MESSAGES_SQL = """
 SELECT "user".id_str AS key, id_str AS value FROM posts

@@ -15,7 +15,7 @@ from postlens.session import new_work_dir, use_utc
 from postlens.sources.feed import FEED_SCHEMA, file_stream
 from postlens.sources.stopwords import default_stopwords
 from postlens.sources.tables import read_table, table_path
-from postlens.streaming import jobs, sinks
+from postlens.streaming import jobs, sinks, trends
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -97,3 +97,14 @@ def feed_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     posts = table_stream(spark, root, "posts")
     messages = jobs.publish_posts(posts)
     return _run_to_parquet(messages, "feed_ingest").select("id_str", "partition", F.col("value").cast("string").alias("value"))
+
+
+def trending_hashtags(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The ten hashtags carried by the most posts in each sliding hour of the feed.
+
+    Counts and checkpoint lie at ``path``; a later run there goes on with new records.
+    """
+    work = path or new_work_dir(spark, "trending_hashtags")
+    tagged = trends.tagged_windows(feed_stream(spark, root))
+    sinks.run_to_end(sinks.start_batches(tagged, trends.add_counts(f"{work}/counts"), f"{work}/checkpoint", trigger=AVAILABLE_NOW))
+    return trends.ranking(spark, f"{work}/counts")

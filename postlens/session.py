@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 UTC = "UTC"
 
@@ -48,6 +48,23 @@ def results_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/results/{name}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows, written as a table in the shared folder and read back.
+
+    This cuts the lineage as a checkpoint does, in a fraction of the space.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def written_and_seen(df: DataFrame, name: str, *values: Column) -> tuple[DataFrame, list]:
+    """Like :func:`written`, with aggregates over the rows that the same job works out."""
+    seen = Observation()
+    table = written(df.observe(seen, *(v.alias(f"v{i}") for i, v in enumerate(values))), name)
+    return table, [seen.get.get(f"v{i}") for i in range(len(values))]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, or its core count when the
     setting is not a number."""
