@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.storage import small_batches, written
+from postlens.llm.storage import small_batches
+from postlens.session import written
 
 FILTERS = "ABCDE"
 COALITIONS = 1 << len(FILTERS)

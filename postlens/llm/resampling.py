@@ -24,7 +24,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.storage import small_batches, written
+from postlens.llm.storage import small_batches
+from postlens.session import written
 
 BUCKETS = 10_000
 LEAST_WORDS = 20

@@ -1,10 +1,8 @@
-"""Intermediate tables in the folder that all executors share, and the size of what Python reads at a time."""
+"""The size of what Python reads at a time."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-
-from postlens.session import new_work_dir
+from pyspark.sql import SparkSession
 
 #: Rows of whole texts that a Python process holds at a time.
 BATCH_ROWS = 500
@@ -13,20 +11,3 @@ BATCH_ROWS = 500
 def small_batches(spark: SparkSession) -> None:
     """Let Spark hand whole texts to Python in batches of at most BATCH_ROWS rows, for the session."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """The rows, written as a table and read back.
-
-    This cuts the lineage as a checkpoint does, in a fraction of the space.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def written_and_seen(df: DataFrame, name: str, *values: Column) -> tuple[DataFrame, list]:
-    """Like :func:`written`, with aggregates over the rows that the same job works out."""
-    seen = Observation()
-    table = written(df.observe(seen, *(v.alias(f"v{i}") for i, v in enumerate(values))), name)
-    return table, [seen.get.get(f"v{i}") for i in range(len(values))]
