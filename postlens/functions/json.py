@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # Fields the jobs read from a post record.
 POST_FIELDS = ("id", "id_str", "created_at", "text", "lang", "timestamp_ms", "user")
@@ -18,19 +19,26 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
 
 
-def parse_post(text: Column, also: tuple[str, ...] = ()) -> Column:
-    """Parse JSON text into a struct of variant fields; null unless it is one JSON object.
-
-    ``also`` names top-level fields to read besides POST_FIELDS.
+def one_object(text: Column, kind: str | StructType) -> Column:
+    """JSON text as an array with one struct of type ``kind``; null unless it is one JSON object.
 
     The parser stops after the first value of a text, so the text is read as
     the content of an array: anything besides one object makes more elements,
     or none.
     """
+    many = f"array<{kind}>" if isinstance(kind, str) else ArrayType(kind)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), many, STRICT)
+    return F.get(F.filter(F.array(elements), lambda own: F.size(own) == 1), F.lit(0))
+
+
+def parse_post(text: Column, also: tuple[str, ...] = ()) -> Column:
+    """Parse JSON text into a struct of variant fields; null unless it is one JSON object.
+
+    ``also`` names top-level fields to read besides POST_FIELDS.
+    """
     fields = (*POST_FIELDS, *also)
     kinds = ", ".join(f"{f}: {'struct<id_str: variant>' if f == 'user' else 'variant'}" for f in fields)
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{kinds}>>", STRICT)
-    single = F.get(F.filter(F.array(elements), lambda own: F.size(own) == 1), F.lit(0))
+    single = one_object(text, f"struct<{kinds}>")
     posts = F.transform(single, lambda p: F.struct(*[p[f].alias(f) for f in fields], exact_id(p["id"], text).alias("exact_id")))
     return F.get(posts, F.lit(0))
 

@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import split_track_words, track_words
+from postlens.session import written_and_seen
 
 DEFAULT_KEYWORD = "target"
-# Track rules are settings that are inlined into the plan; bound the collect.
-MAX_RULES = 100_000
+# Posts in which the words of rules are counted.
+SAMPLE_POSTS = 20_000
+# Words of an index that is sent to every executor (some 100 MB); a larger one is shuffled.
+BROADCAST_WORDS = 4_000_000
 
 
 def mentions(words: Column, keyword: str) -> Column:
@@ -39,49 +42,38 @@ def track_keyword(posts: DataFrame, keyword: str = DEFAULT_KEYWORD, text_col: st
     return posts.where(F.col(text_col).isNotNull() & mentions(words, keyword))
 
 
-def parse_track(track: str | None) -> list[list[str]]:
-    """Alternatives of a track string, each a list of words; empty ones dropped."""
-    if not track:
-        return []
-    alts = [sorted(set(split_track_words(a))) for a in track.split(",")]
-    return [a for a in alts if a]
+def active_rules(track_rules: DataFrame, posts: DataFrame | None = None) -> DataFrame:
+    """An index of the active rules: one row per alternative, found by its rarest word.
 
-
-def active_rules(track_rules: DataFrame, limit: int = MAX_RULES) -> list[tuple[int, list[list[str]]]]:
-    """Collect the active rules as ``(rule_id, alternatives)`` after a size check."""
-    rows = track_rules.where(F.col("active")).select("rule_id", "track").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} active track rules")
-    return sorted((int(r["rule_id"]), parse_track(r["track"])) for r in rows)
-
-
-def matched_rules(words: Column, rules: Sequence[tuple[int, list[list[str]]]]) -> Column:
-    """Array of the ids of rules that the word array matches.
-
-    The rules are one literal array, so the expression stays the same size
-    however many rules there are.
+    How rare words are is counted in up to SAMPLE_POSTS of the ``posts``; without
+    them the longest word counts as the rarest.  This decides how much is compared,
+    not what matches.
+    """
+    words = lambda alternative: F.array_sort(F.array_distinct(track_words(alternative)))
+    alternatives = F.filter(F.transform(F.split("track", ","), words), lambda own: F.size(own) > 0)
+    rules = track_rules.where(F.col("active")).select(F.col("rule_id").cast("bigint").alias("rule_id"), F.array_distinct(alternatives).alias("alternatives"))
+    entries = rules.select("rule_id", "alternatives", F.posexplode("alternatives").alias("place", "own"))
+    each = entries.select("rule_id", "alternatives", "place", F.explode("own").alias("word"))
+    if posts is None:
+        seen = each.withColumn("n", -F.length("word"))
+    else:
+        sample = posts.where("text is not null").select("text").limit(SAMPLE_POSTS)
+        counts = sample.select(F.explode(F.array_distinct(track_words("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        seen = each.join(counts, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    index = seen.groupBy("rule_id", "place", "alternatives").agg(F.min_by("word", F.struct("n", "word")).alias("word"))
+    index, (size,) = written_and_seen(index, "track_rules", F.sum(F.size(F.flatten("alternatives"))))
+    return F.broadcast(index) if (size or 0) <= BROADCAST_WORDS else index
+
+
+def track_phrases(posts: DataFrame, rules: DataFrame, text_col: str = "text", keep: Sequence[str] = ("id_str",)) -> DataFrame:
+    """One row ``(rule_id, *keep)`` per matching pair of post and rule.
+
+    ``rules`` comes from :func:`active_rules`.  A post meets only the alternatives
+    whose rarest word it has; their other words are then looked for.  Of several
+    alternatives of a rule that match, the first gives the row.
     """
-    entries = [
-        F.struct(F.lit(rid).cast("bigint").alias("rule_id"), F.lit(words_).alias("words"))
-        for rid, alts in rules
-        for words_ in alts
-    ]
-    if not entries:
-        return F.array().cast("array<bigint>")
-    alts = F.array(*entries)
-    hits = F.filter(alts, lambda a: F.forall(a["words"], lambda w: F.array_contains(words, w)))
-    return F.array_distinct(F.transform(hits, lambda a: a["rule_id"]))
-
-
-def track_phrases(
-    posts: DataFrame,
-    rules: Sequence[tuple[int, list[list[str]]]],
-    text_col: str = "text",
-    keep: Sequence[str] = ("id_str",),
-) -> DataFrame:
-    """One row ``(rule_id, *keep)`` per matching pair of post and rule."""
-    words = F.array_distinct(track_words(F.col(text_col)))
-    # The word array is its own column, read by the generator below, so it is
-    # computed once per post rather than once per rule word.
-    split = posts.where(F.col(text_col).isNotNull()).select(*keep, words.alias("_words"))
-    return split.select(F.explode(matched_rules(F.col("_words"), rules)).alias("rule_id"), *keep)
+    split = posts.where(F.col(text_col).isNotNull()).select(F.struct(*keep).alias("_post"), F.array_distinct(track_words(F.col(text_col))).alias("_words"))
+    met = split.select("_post", "_words", F.explode("_words").alias("_word")).join(rules, F.col("_word") == F.col("word"))
+    has = lambda own: F.size(F.array_except(own, F.col("_words"))) == 0
+    own, earlier = F.get("alternatives", F.col("place")), F.slice("alternatives", 1, F.col("place"))
+    return met.where(has(own) & ~F.exists(earlier, has)).select("rule_id", "_post.*")

@@ -9,9 +9,9 @@ from postlens.functions.text import clean_text as clean_expr
 from postlens.functions.text import fold_text as fold_expr
 from postlens.functions.time import epoch_seconds, event_time as event_time_expr, local_time, utc_date
 from postlens.operators import collocations as col_ops
-from postlens.operators import counts, influence, spikes, tagging, threads, tracking, unify
+from postlens.operators import counts, influence, pruning, spikes, tagging, threads, topics, tracking, unify
 from postlens.session import new_work_dir, use_utc
-from postlens.sources.stopwords import default_stopwords, load_stopwords as load_stopwords_op
+from postlens.sources.stopwords import DEFAULT_FILE, default_stopwords, load_stopwords as load_stopwords_op
 from postlens.sources.tables import read_spread, read_table
 from postlens.streaming.jobs import keyed_messages as keyed
 
@@ -182,8 +182,8 @@ def track_keyword(spark: SparkSession, root: str) -> DataFrame:
 
 def track_phrases(spark: SparkSession, root: str) -> DataFrame:
     """(rule_id, id_str) for every post matching an active track rule."""
-    rules = tracking.active_rules(read_table(spark, root, "track_rules"))
-    return tracking.track_phrases(_posts(spark, root), rules)
+    posts = _posts(spark, root)
+    return tracking.track_phrases(posts, tracking.active_rules(read_table(spark, root, "track_rules"), posts))
 
 
 def keyed_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -191,6 +191,19 @@ def keyed_messages(spark: SparkSession, root: str) -> DataFrame:
     return keyed(_posts_as_read(spark, root))
 
 
+def remove_stopwords(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of the documents without stop words and without words that one text alone uses."""
+    docs = read_spread(spark, root, "documents")
+    listed = load_stopwords(spark, root).unionByName(pruning.words_of_one_text(docs))
+    return pruning.remove_words(docs, listed, keep=("doc_id",))
+
+
+def post_topics(spark: SparkSession, root: str) -> DataFrame:
+    """The topic of each post, with the words that lead it; the stop words of all languages are left out."""
+    lines = read_table(spark, root, "stopword_lines").withColumn("file_name", F.lit(DEFAULT_FILE))
+    return topics.post_topics(_posts(spark, root), default_stopwords(lines))
+
+
 def reply_threads(spark: SparkSession, root: str) -> DataFrame:
     """Whole conversations: posts, accounts, how long each ran and what of it never landed."""
     return threads.reply_threads(_posts_as_read(spark, root))

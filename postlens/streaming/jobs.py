@@ -37,7 +37,7 @@ def minute_counts(
     width: str = WIDTH,
     delay: str = DELAY,
     shift: bool = True,
-    rules: Sequence[tuple[int, list[list[str]]]] | None = None,
+    rules: DataFrame | None = None,
 ) -> DataFrame:
     """Watermarked window counts ``([rule_id,] start, end, count)``.
 
@@ -64,7 +64,7 @@ def _window_counts(
     width: str,
     delay: str,
     shift: bool,
-    rules: Sequence[tuple[int, list[list[str]]]] | None,
+    rules: DataFrame | None,
 ) -> DataFrame:
     timed = timed.withWatermark("event_time", delay)
     by: tuple[str, ...] = ()
