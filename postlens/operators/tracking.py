@@ -42,25 +42,26 @@ def track_keyword(posts: DataFrame, keyword: str = DEFAULT_KEYWORD, text_col: st
     return posts.where(F.col(text_col).isNotNull() & mentions(words, keyword))
 
 
-def active_rules(track_rules: DataFrame, posts: DataFrame | None = None) -> DataFrame:
+def active_rules(track_rules: DataFrame, posts: DataFrame | None = None, seen: DataFrame | None = None) -> DataFrame:
     """An index of the active rules: one row per alternative, found by its rarest word.
 
-    How rare words are is counted in up to SAMPLE_POSTS of the ``posts``; without
-    them the longest word counts as the rarest.  This decides how much is compared,
-    not what matches.
+    How rare words are is counted in up to SAMPLE_POSTS of the ``posts``, or told by
+    ``seen`` (word, n); without either the longest word counts as the rarest.  This
+    decides how much is compared, not what matches.
     """
     words = lambda alternative: F.array_sort(F.array_distinct(track_words(alternative)))
     alternatives = F.filter(F.transform(F.split("track", ","), words), lambda own: F.size(own) > 0)
     rules = track_rules.where(F.col("active")).select(F.col("rule_id").cast("bigint").alias("rule_id"), F.array_distinct(alternatives).alias("alternatives"))
     entries = rules.select("rule_id", "alternatives", F.posexplode("alternatives").alias("place", "own"))
     each = entries.select("rule_id", "alternatives", "place", F.explode("own").alias("word"))
-    if posts is None:
-        seen = each.withColumn("n", -F.length("word"))
-    else:
+    if posts is not None:
         sample = posts.where("text is not null").select("text").limit(SAMPLE_POSTS)
-        counts = sample.select(F.explode(F.array_distinct(track_words("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-        seen = each.join(counts, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    index = seen.groupBy("rule_id", "place", "alternatives").agg(F.min_by("word", F.struct("n", "word")).alias("word"))
+        seen = sample.select(F.explode(F.array_distinct(track_words("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    if seen is None:
+        counted = each.withColumn("n", -F.length("word"))
+    else:
+        counted = each.join(seen, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    index = counted.groupBy("rule_id", "place", "alternatives").agg(F.min_by("word", F.struct("n", "word")).alias("word"))
     index, (size,) = written_and_seen(index, "track_rules", F.sum(F.size(F.flatten("alternatives"))))
     return F.broadcast(index) if (size or 0) <= BROADCAST_WORDS else index
 

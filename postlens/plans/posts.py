@@ -9,7 +9,7 @@ from postlens.functions.text import clean_text as clean_expr
 from postlens.functions.text import fold_text as fold_expr
 from postlens.functions.time import epoch_seconds, event_time as event_time_expr, local_time, utc_date
 from postlens.operators import collocations as col_ops
-from postlens.operators import counts, influence, pruning, spikes, tagging, threads, topics, tracking, unify
+from postlens.operators import counts, influence, pruning, search, spikes, tagging, threads, topics, tracking, unify, wordings
 from postlens.session import new_work_dir, use_utc
 from postlens.sources.stopwords import DEFAULT_FILE, default_stopwords, load_stopwords as load_stopwords_op
 from postlens.sources.tables import read_spread, read_table
@@ -228,6 +228,19 @@ def posts_unified(spark: SparkSession, root: str, path: str | None = None) -> Da
     return table.read()
 
 
+def search_posts(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Index the posts by word at ``path`` and find the ten most relevant texts for each track rule."""
+    path = path or new_work_dir(spark, "post_index")
+    search.write_index(_posts(spark, root).select("id_str", "text"), path)
+    return search.search(spark, path, read_table(spark, root, "track_rules"))
+
+
+def repeated_wordings(spark: SparkSession, root: str, least: int = 10) -> DataFrame:
+    """Runs of three or more tokens that at least ``least`` posts share, each as long as it goes."""
+    toks = col_ops.tokenize_posts(_posts(spark, root), _stopwords(spark, root))
+    return wordings.repeated_wordings(toks, least)
+
+
 # Keyed messages, in DuckDB SQL over a view ``posts``.
 KEYED_MESSAGES_SQL = """
 SELECT "user".id_str AS key, id_str AS value FROM posts

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.plans.jobs import archive_posts, rank_archive
+from postlens.operators.tracking import active_rules
 from postlens.session import new_work_dir, use_utc
 from postlens.sources.feed import FEED_SCHEMA, file_stream
 from postlens.sources.stopwords import default_stopwords
 from postlens.sources.tables import read_table, table_path
-from postlens.streaming import jobs, sinks, trends
+from postlens.streaming import answers, jobs, sinks, surges, trends
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -91,12 +92,14 @@ def watermarked_counts(spark: SparkSession, root: str) -> DataFrame:
     return _run_to_parquet(counted, "watermarked_counts").select("start", "end", "count")
 
 
-def feed_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Tracked posts published as JSON messages to partition 0 of the feed topic."""
+def feed_ingest_stream(spark: SparkSession, root: str, topic: str = jobs.FEED_TOPIC) -> DataFrame:
+    """Tracked posts published as JSON messages to partition 0 of ``topic``.
+
+    Each topic is a folder of files here; with Kafka the same messages go to its sink.
+    """
     use_utc(spark)
     posts = table_stream(spark, root, "posts")
-    messages = jobs.publish_posts(posts)
-    return _run_to_parquet(messages, "feed_ingest").select("id_str", "partition", F.col("value").cast("string").alias("value"))
+    return _run_to_parquet(jobs.publish_posts(posts, topic=topic), topic).select("id_str", "partition", F.col("value").cast("string").alias("value"))
 
 
 def trending_hashtags(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -108,3 +111,27 @@ def trending_hashtags(spark: SparkSession, root: str, path: str | None = None) -
     tagged = trends.tagged_windows(feed_stream(spark, root))
     sinks.run_to_end(sinks.start_batches(tagged, trends.add_counts(f"{work}/counts"), f"{work}/checkpoint", trigger=AVAILABLE_NOW))
     return trends.ranking(spark, f"{work}/counts")
+
+
+def mention_surges(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """When each track rule was mentioned far more often than the day before, how long and how much.
+
+    Counts and checkpoint lie at ``path``; a later run there goes on with new records.
+    """
+    work = path or new_work_dir(spark, "mention_surges")
+    rules = active_rules(surges.with_every_post(read_table(spark, root, "track_rules")))
+    found = surges.hourly_mentions(feed_stream(spark, root), rules)
+    handler = trends.add_counts(f"{work}/counts", by=("rule_id", "hour"))
+    sinks.run_to_end(sinks.start_batches(found, handler, f"{work}/checkpoint", trigger=AVAILABLE_NOW))
+    return surges.surges(spark, f"{work}/counts")
+
+
+def answer_times(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Each post of the feed with its first answer, and the posts that nobody answered within a day.
+
+    Posts and checkpoint lie at ``path``; a later run there goes on with new records.
+    """
+    work = path or new_work_dir(spark, "answer_times")
+    posts = answers.timed_posts(feed_stream(spark, root))
+    sinks.run_to_end(sinks.start(posts, "parquet", f"{work}/checkpoint", path=f"{work}/posts", trigger=AVAILABLE_NOW))
+    return answers.first_answers(spark.read.parquet(f"{work}/posts"))

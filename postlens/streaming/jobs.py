@@ -25,6 +25,7 @@ from postlens.sources.feed import decode_posts
 
 WIDTH = "1 minute"
 DELAY = "1 minute"
+FEED_TOPIC = "postfeed"
 
 
 def timed_records(records: DataFrame) -> DataFrame:
@@ -114,17 +115,18 @@ def landing_lines(records: DataFrame) -> DataFrame:
     return records.where(F.col("value").isNotNull()).select(utf8_text(F.col("value")).alias("value"))
 
 
-def publish_posts(posts: DataFrame, keyword: str = tracking.DEFAULT_KEYWORD, partition: int = 0) -> DataFrame:
-    """Tracked posts as unkeyed messages for the feed topic.
+def publish_posts(posts: DataFrame, keyword: str = tracking.DEFAULT_KEYWORD, partition: int = 0, topic: str = FEED_TOPIC) -> DataFrame:
+    """Tracked posts as unkeyed messages for ``topic``.
 
     ``value`` is the post serialised as JSON (null fields omitted); the
-    ``partition`` column pins the Kafka partition.
+    ``topic`` and ``partition`` columns tell the Kafka sink where a message goes.
     """
     kept = tracking.track_keyword(posts, keyword)
     value = F.to_json(F.struct(*[F.col(c) for c in posts.columns]))
     return kept.select(
         F.lit(None).cast("binary").alias("key"),
         value.alias("value"),
+        F.lit(topic).alias("topic"),
         F.lit(partition).cast("int").alias("partition"),
         F.col("id_str"),
     )

@@ -7,7 +7,7 @@ writes how many new ones it had.  The counts so far are the sum over the batches
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,15 +44,15 @@ def tagged_windows(records: DataFrame, delay: str | None = None) -> DataFrame:
     return placed.dropDuplicates(["start", "end", "hashtag", "id_str"])
 
 
-def add_counts(path: str) -> Callable[[DataFrame, int], None]:
-    """Handler that writes a micro-batch's new posts per window and hashtag.
+def add_counts(path: str, by: Sequence[str] = ("start", "end", "hashtag")) -> Callable[[DataFrame, int], None]:
+    """Handler that writes how many new posts a micro-batch has for each value of ``by``.
 
     A batch that runs again after a failure replaces what it wrote, so nothing
     counts twice.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("start", "end", "hashtag").agg(F.count(F.lit(1)).alias("posts"))
+        counts = batch.groupBy(*by).agg(F.count(F.lit(1)).alias("posts"))
         counts.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return handle
