@@ -30,6 +30,8 @@ FAMILY_OF = {language: family for family, languages in FAMILIES.items() for lang
 SLOTS = 4096
 #: Texts per language that the model is fitted on, chosen by a hash of text and id.
 TEXTS_PER_LANGUAGE = 500
+#: Languages that the model learns: those with the most texts.
+MOST_LANGUAGES = 200
 UNKNOWN = "und"
 
 #: ASCII bytes that are no letters count as one kind of gap.
@@ -102,12 +104,21 @@ def _chance(margin: float) -> float:
 
 
 def fit(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """A model of the languages in column ``lang``, from a bounded number of texts each."""
+    """A model of the languages in column ``lang``, from a bounded number of texts each.
+
+    At most MOST_LANGUAGES are learned, so a column full of typing errors does not
+    make the model grow.
+    """
     known = docs.select("doc_id", "text", "lang").where("lang is not null and text is not null")
-    ranked = known.select("doc_id", "lang").withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
-    chosen = ranked.where(F.col("place") <= per_language).select("doc_id", "lang").distinct()
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES)
+    # Ids are taken in the order of their hashes.  Only about twice as many as needed are put in order.
+    place = F.xxhash64("doc_id")
+    near = known.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(place / 2.0**64 + 0.5 < 2 * per_language / F.col("n")).select("doc_id", "lang").distinct()
+    ranked = near.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id")))
+    chosen = ranked.where(F.col("place") <= per_language).select("doc_id", "lang")
+    texts = known.join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min("text").alias("text"))
     vector = F.arrow_udf(_vectors, "binary")
-    sample = known.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", vector("text").alias("v")).toPandas().sort_values(["lang", "v"])
+    sample = texts.select("lang", vector("text").alias("v")).toPandas().sort_values(["lang", "v"])
     rows = np.frombuffer(b"".join(sample.v), np.float16).reshape(-1, SLOTS).astype(np.float32)
     return LanguageModel(rows, sample.lang.tolist())
 
