@@ -9,7 +9,7 @@ from postlens.functions.text import clean_text as clean_expr
 from postlens.functions.text import fold_text as fold_expr
 from postlens.functions.time import epoch_seconds, event_time as event_time_expr, local_time, utc_date
 from postlens.operators import collocations as col_ops
-from postlens.operators import counts, influence, pruning, search, spikes, tagging, threads, topics, tracking, unify, wordings
+from postlens.operators import counts, influence, pruning, search, spikes, suggestions, tagging, threads, topics, tracking, unify, wordings
 from postlens.session import new_work_dir, use_utc
 from postlens.sources.stopwords import DEFAULT_FILE, default_stopwords, load_stopwords as load_stopwords_op
 from postlens.sources.tables import read_spread, read_table
@@ -241,6 +241,11 @@ def repeated_wordings(spark: SparkSession, root: str, least: int = 10) -> DataFr
     return wordings.repeated_wordings(toks, least)
 
 
+def track_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Up to ten spellings and synonyms for each track rule that would find posts which it misses."""
+    return suggestions.suggest_words(_posts(spark, root).select("id_str", "text"), read_table(spark, root, "track_rules"))
+
+
 # Keyed messages, in DuckDB SQL over a view ``posts``.
 KEYED_MESSAGES_SQL = """
 SELECT "user".id_str AS key, id_str AS value FROM posts
