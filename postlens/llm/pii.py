@@ -8,14 +8,18 @@ Messages along these links (loopy belief propagation) let a sure label carry
 over to the other mentions in the document.  Shapes that nearly always belong
 to personal data are enough by themselves.
 
-The fixed forms label a bounded sample of documents, from which the weights
-are learned.  What the forms find is always kept; the field only adds spans.
+The fixed forms label a bounded sample of documents.  The weights are those
+under which each token's label is most likely, both by its shape alone and next
+to the labels that it is linked with (a composite likelihood).  What the forms
+find is always kept; the field only adds spans.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +34,18 @@ TRAINING_DOCS = 4_000
 TOKEN = re.compile(r"[^\s]*[0-9@][^\s]*")
 EDGE = ".,;:!?\"'<>[]{}|#*$%&="
 LABELS = ("none", *KINDS)
-SENT_ROUNDS = 5
 SURE = 0.7
-#: Parts of phone numbers, such as +1, also stand in other text; in a text without sure data they are no number.
+#: Parts of phone numbers, such as +1, also stand in other text; alone they are no number.
 LEAST_PHONE_DIGITS = 7
+#: Messages have settled when none changes by more.  After some rounds they move half the way, which calms
+#: most loops; after three for each token, enough to cross any chain, ever less, so that they always settle.
+SETTLED, FREE_ROUNDS, SLOWING = 1e-3, 20, 0.9
+#: Log weights before any example: most tokens are no personal data, and tokens that are alike agree.
+UNSEEN = np.log(np.array([0.96, *[0.01] * len(KINDS)]))
+AGREE = 3.0 * np.eye(len(LABELS))
+#: A shape is only a hint: more examples make it no surer.
+EXAMPLES_OF_A_SHAPE = 100
+FITTING_STEPS, STEP = 400, 0.1
 
 
 class Token:
@@ -49,7 +61,8 @@ class Token:
         word = text[self.start : self.end]
         digits = re.sub("[^0-9]", "", word)
         self.key = digits[-7:] if len(digits) >= 7 else word.lower() if len(word) >= 7 else ""
-        self.shape = re.sub(r"[^\W\d_]+", "a", re.sub("[0-9]", "9", word))[:24]
+        shape = re.sub(r"[^\W\d_]+", "a", re.sub("[0-9]", "9", word))
+        self.shape = shape if len(shape) <= 32 else blake2b(shape.encode("utf-8", "replace"), digest_size=16).hexdigest()
 
 
 def tokens(text: str) -> list[Token]:
@@ -86,11 +99,10 @@ class Field:
 
     def __init__(self, shapes: dict[str, np.ndarray], near: np.ndarray, skip: np.ndarray):
         self.shapes, self.near, self.skip = shapes, near, skip
-        self.unseen = np.log(np.array([0.96, *[0.01] * len(KINDS)]))
 
     def beliefs(self, found: list[Token], labels: np.ndarray, text: str) -> np.ndarray:
         """Probability of each label for each token, by loopy message passing."""
-        own = np.array([self.shapes.get(t.shape, self.unseen) for t in found])
+        own = np.array([self.shapes.get(t.shape, UNSEEN) for t in found])
         own[labels > 0] = -8.0
         own[np.flatnonzero(labels), labels[labels > 0]] = 0.0
         near, skip = links(text, found)
@@ -102,11 +114,14 @@ class Field:
         pair = np.concatenate([pair, pair.transpose(0, 2, 1)])
         back = np.r_[len(ends) : 2 * len(ends), : len(ends)]
         sent = np.zeros((len(source), len(LABELS)))
-        for _ in range(SENT_ROUNDS):
+        step, change, rounds = 1.0, np.inf, 0
+        while change > SETTLED:
             total = own.copy()
             np.add.at(total, target, sent)
             out = np.logaddexp.reduce((total[source] - sent[back])[:, :, None] + pair, axis=1)
-            sent = out - np.logaddexp.reduce(out, axis=1, keepdims=True)
+            moved = step * (out - np.logaddexp.reduce(out, axis=1, keepdims=True) - sent)
+            sent, change, rounds = sent + moved, np.abs(moved).max(), rounds + 1
+            step = 1.0 if rounds < FREE_ROUNDS else 0.5 * SLOWING ** max(0, rounds - FREE_ROUNDS - 3 * len(found))
         total = own.copy()
         np.add.at(total, target, sent)
         return _normal(total)
@@ -127,7 +142,7 @@ class Field:
                     added[-1] = (added[-1][0], t.end, kind, False)
                 else:
                     added.append((t.start, t.end, kind, False))
-            out += [s for s in added if by_rule or s[2] != "phone" or len(re.findall("[0-9]", text[s[0] : s[1]])) >= LEAST_PHONE_DIGITS]
+            out += [s for s in added if s[2] != "phone" or len(re.findall("[0-9]", text[s[0] : s[1]])) >= LEAST_PHONE_DIGITS]
         return sorted(out, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
@@ -138,27 +153,57 @@ def _normal(logs: np.ndarray) -> np.ndarray:
 def fit(docs: DataFrame, rows: int = TRAINING_DOCS) -> Field:
     """A field whose weights come from up to ``rows`` documents, labelled by the fixed forms."""
     ids = docs.where("text rlike '[0-9@]'").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    seen = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select(F.explode(F.arrow_udf(_label_events, "array<string>")("text")).alias("event")).groupBy("event").count().collect()
-    shapes: dict[str, np.ndarray] = {}
-    pairs = {"near": np.full((len(LABELS),) * 2, 0.5), "skip": np.full((len(LABELS),) * 2, 0.5)}
-    pairs["skip"] += 20 * np.eye(len(LABELS))  # like tokens agree, also where the sample has few of them
-    for row in seen:
-        kind, label, rest = row["event"].split(" ", 2)
-        if kind == "shape":
-            shapes.setdefault(rest, np.array([2.0, *[0.02] * len(KINDS)]))[int(label)] += row["count"]
-        else:
-            pairs[kind][int(label), int(rest)] += row["count"]
-    # A shape is only a hint: counts beyond a hundred make it no surer.
-    weights = {s: np.log(n / n.sum() * min(n.sum(), 100) + 0.5) for s, n in shapes.items()}
-    lift = {k: np.log(n * n.sum() / n.sum(0) / n.sum(1)[:, None]) for k, n in pairs.items()}
-    return Field(weights, np.clip(lift["near"], -2, 2), np.clip(lift["skip"], -4, 4))
-
-
-def _label_events(texts: pa.Array) -> pa.Array:
-    """What the weights count: labels of shapes, and of the two ends of links.
+    sample = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    seen = sample.select(F.explode(F.arrow_udf(_examples, "array<string>")("text")).alias("example")).groupBy("example").count().orderBy("example").collect()
+    return fit_weights([(*r["example"].split(" ", 2), r["count"]) for r in seen])
+
+
+def fit_weights(examples: list[tuple[str, str, str, int]]) -> Field:
+    """The most likely weights for examples of (label, labels linked with it, shape, count).
+
+    The linked labels are those of the neighbours before and after and of the
+    like tokens before and after, each a digit, or ``-`` for none.
+    """
+    shapes = {s: i for i, s in enumerate(sorted({e[2] for e in examples}))}
+    totals = Counter()
+    for *_, shape, n in examples:
+        totals[shape] += n
+    label = np.array([int(e[0]) for e in examples], np.int64)
+    # The row after the last label stands for a link that is absent, and stays 0.
+    linked = np.array([[len(LABELS) if c == "-" else int(c) for c in e[1]] for e in examples], np.int64).reshape(-1, 4)
+    shape = np.array([shapes[e[2]] for e in examples], np.int64)
+    count = np.array([e[3] * min(1.0, EXAMPLES_OF_A_SHAPE / totals[e[2]]) for e in examples])[:, None]
+    truth = np.eye(len(LABELS))[label]
+
+    start = np.concatenate([np.repeat(UNSEEN[None], len(shapes), 0), np.zeros((len(LABELS),) * 2), AGREE])
+    weights, near, skip = start.copy(), slice(len(shapes), len(shapes) + len(LABELS)), slice(len(shapes) + len(LABELS), None)
+    mean, square = np.zeros_like(start), np.zeros_like(start)
+    none = np.zeros((1, len(LABELS)))
+    for step in range(1, FITTING_STEPS + 1):
+        pairs = [np.concatenate([w, none]) for w in (weights[near], weights[near].T, weights[skip], weights[skip].T)]
+        alone = weights[shape]
+        beside = alone + sum(w[linked[:, i]] for i, w in enumerate(pairs))
+        off_alone, off_beside = count * (_normal(alone) - truth), count * (_normal(beside) - truth)
+        slope = weights - start  # weights stay near their start unless examples speak against it
+        np.add.at(slope, shape, off_alone + off_beside)
+        sides = np.zeros((4, len(LABELS) + 1, len(LABELS)))
+        for i in range(4):
+            np.add.at(sides[i], linked[:, i], off_beside)
+        before, after, like_before, like_after = sides[:, :-1]
+        slope[near] += before + after.T
+        slope[skip] += (like_before + like_after.T + like_before.T + like_after) / 2
+        # Adam: steps of a similar size for frequent and rare weights, smaller towards the end.
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        size = STEP * (1 - step / (FITTING_STEPS + 1))
+        weights -= size * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    return Field({s: weights[i] for s, i in shapes.items()}, weights[near], weights[skip])
+
+
+def _examples(texts: pa.Array) -> pa.Array:
+    """Per token: its label, the labels linked with it, and its shape.
 
     A token that the forms miss although it repeats one that they find is no
-    example of anything, so it is left out with its link.
+    example of anything, so it is left out with its links.
     """
     out = []
     for text in texts.to_pylist():
@@ -166,9 +211,12 @@ def _label_events(texts: pa.Array) -> pa.Array:
         labels = rule_labels(found, sorted(find(text or "")))
         near, skip = links(text or "", found)
         missed = {i for a, b in skip if (labels[a] > 0) != (labels[b] > 0) for i in (a, b) if not labels[i]}
-        events = [f"shape {n} {t.shape}" for i, (t, n) in enumerate(zip(found, labels, strict=True)) if i not in missed]
-        events += [f"{kind} {labels[a]} {labels[b]}" for kind, own in (("near", near), ("skip", skip)) for a, b in own if not missed & {a, b}]
-        out.append(events)
+        linked = [["-"] * 4 for _ in found]
+        for first, pairs in ((0, near), (2, skip)):
+            for a, b in pairs:
+                if not missed & {a, b}:
+                    linked[b][first], linked[a][first + 1] = str(labels[a]), str(labels[b])
+        out.append([f"{n} {''.join(own)} {t.shape}" for i, (t, n, own) in enumerate(zip(found, labels, linked, strict=True)) if i not in missed])
     return pa.array(out, pa.list_(pa.string()))
 
 
