@@ -22,11 +22,13 @@ K1, B = 1.2, 0.75
 def write_index(posts: DataFrame, path: str) -> None:
     """Index the distinct texts of ``posts`` (id_str, text) at ``path``; texts without a word are left out."""
     texts = posts.where("text is not null").groupBy("text").agg(F.countDistinct("id_str").alias("posts"))
-    documents = texts.select(F.sha2("text", 256).alias("doc"), "text", "posts", F.size(track_words("text")).alias("length")).where("length > 0")
+    documents = texts.select(F.unhex(F.sha2("text", 256)).alias("doc"), "text", "posts", F.size(track_words("text")).alias("length")).where("length > 0")
     documents.write.mode("overwrite").parquet(f"{path}/documents")
     documents = posts.sparkSession.read.parquet(f"{path}/documents")
-    entries = documents.select("doc", "length", F.explode(track_words("text")).alias("word")).groupBy("word", "doc", "length").agg(F.count(F.lit(1)).alias("times"))
-    entries.repartitionByRange("word", "doc").sortWithinPartitions("word", "doc").write.mode("overwrite").parquet(f"{path}/entries")
+    held = documents.select("doc", "length", F.explode(track_words("text")).alias("word"))
+    # Spread by word and document first, the entries are counted where they are stored.
+    entries = held.repartitionByRange("word", "doc").groupBy("word", "doc", "length").agg(F.count(F.lit(1)).alias("times"))
+    entries.sortWithinPartitions("word", "doc").write.mode("overwrite").parquet(f"{path}/entries")
     words = posts.sparkSession.read.parquet(f"{path}/entries").groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
     words.write.mode("overwrite").parquet(f"{path}/words")
 
