@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.pairs import MAX_DISTANCE, skip_pair_array
+from postlens.functions.plan import fence
 from postlens.functions.text import tokens as tokens_expr
 
 TOP_K = 25
@@ -107,12 +108,14 @@ def pair_shares(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     occurrences of the pair.
 
     The totals come from the groups' counts and are joined back to them, so
-    adaptive execution can split a pair that very many groups use.
+    adaptive execution can split a pair that very many groups use.  The fence
+    keeps the moments the same for both, so that they are shuffled once; the
+    statistics are worked out after the join.
     """
-    own = with_stats(pair_moments(pairs, by))
+    own = fence(pair_moments(pairs, by).select(*by, "w1", "w2", "count", "sum_d", "sum_d2"))
     totals = own.groupBy("w1", "w2").agg(F.sum("count").alias("_total"))
     share = (F.col("count") / F.col("_total")).alias("share")
-    return own.join(totals, ["w1", "w2"]).select(*by, "phrases", "count", "mean", "sd", "cov", share)
+    return with_stats(own.join(totals, ["w1", "w2"])).select(*by, "phrases", "count", "mean", "sd", "cov", share)
 
 
 def varying_pairs(stats: DataFrame) -> DataFrame:
