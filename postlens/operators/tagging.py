@@ -32,36 +32,18 @@ def ranked_phrases(top: DataFrame, limit: int = MAX_PHRASES) -> list[tuple[int,
     return sorted((int(r["rank"]), r["phrases"], int(r["count"])) for r in rows)
 
 
-def phrase_words(phrases: Sequence[tuple[int, str]]) -> list[str]:
-    """Distinct words of the phrases, in first-use order."""
-    seen: dict[str, None] = {}
-    for _, phrase in sorted(phrases):
-        w1, _, w2 = phrase.partition(" ")
-        seen.setdefault(w1, None)
-        seen.setdefault(w2, None)
-    return list(seen)
-
-
-def word_positions(folded: Column, words: Sequence[str]) -> list[Column]:
-    """``instr(folded, word + ' ')`` per word, as columns ``_at0, _at1, ...``.
+def best_match_rank(folded: Column, phrases: Sequence[tuple[int, str]]) -> Column:
+    """Rank of the best-ranked phrase that matches.
 
-    ``contains`` screens first: it rejects most positions on one byte, and
-    ``instr`` then runs only when the word is present, stopping at its
-    first occurrence.
+    Phrases are tried in order until one matches, so a text is searched only for
+    the words of the phrases up to its own.  ``contains`` screens first: it
+    rejects most positions on one byte.
     """
-    return [
-        F.when(folded.contains(w + " "), F.instr(folded, w + " ")).otherwise(F.lit(0)).alias(f"_at{i}")
-        for i, w in enumerate(words)
-    ]
-
-
-def best_match_rank(positions: dict[str, Column], phrases: Sequence[tuple[int, str]]) -> Column:
-    """Rank of the best-ranked phrase matching, given each word's position."""
     expr = None
     for rank, phrase in sorted(phrases):
         w1, _, w2 = phrase.partition(" ")
-        a, b = positions[w1], positions[w2]
-        cond = (a > 0) & (b > a)
+        first, second = w1 + " ", w2 + " "
+        cond = folded.contains(first) & folded.contains(second) & (F.instr(folded, second) > F.instr(folded, first))
         expr = F.when(cond, F.lit(rank)) if expr is None else expr.when(cond, F.lit(rank))
     return expr if expr is not None else F.lit(None).cast("int")
 
@@ -78,15 +60,10 @@ def tag_posts(
     repeated posts stay repeated.
     """
     by_rank = {rank: phrase for rank, phrase in phrases}
-    words = phrase_words(list(by_rank.items()))
     folded = posts.where(F.col(text_col).isNotNull()).select(*keep, fold_text(F.col(text_col)).alias("_folded"))
-    # Each distinct word is searched once per post; the rank chain then
-    # compares positions.
-    located = folded.select(*keep, "_folded", *word_positions(F.col("_folded"), words))
-    positions = {w: F.col(f"_at{i}") for i, w in enumerate(words)}
-    rank = best_match_rank(positions, list(by_rank.items()))
+    located = folded.select(*keep, "_folded", best_match_rank(F.col("_folded"), list(by_rank.items())).cast("int").alias("_rank"))
     lookup = F.create_map(*[x for r, p in sorted(by_rank.items()) for x in (F.lit(r), F.lit(p))]) if by_rank else None
-    hit = F.struct(rank.cast("int").alias("rank"), F.col("_folded").alias("text"))
+    hit = F.struct(F.col("_rank").alias("rank"), F.col("_folded").alias("text"))
     # Matches leave through a generator rather than a filter on the rank: a
     # filter would be pushed below the projection and re-fold the text for
     # every phrase, while a generator reads the folded column once.
