@@ -91,3 +91,16 @@ def test_wordings_of_odd_posts(spark):
     table = spark.createDataFrame(rows, "id_str string, tokens array<string>")
     assert {tuple(r) for r in wordings.repeated_wordings(table, 2).collect()} == plain_wordings(rows, 2) == {("a b c d", 4, 2), ("b c d", 3, 3)}
     assert wordings.repeated_wordings(table.limit(0), 1).count() == 0
+
+
+def test_runs_of_tokens_are_shuffled_only_to_be_counted(spark, monkeypatch):
+    plans = []
+    write = wordings.written
+    monkeypatch.setattr(wordings, "written", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, name))
+    # Two texts of a post stand side by side, but no wording reaches from one into the other.
+    table = spark.createDataFrame([(i, text.split()) for i in "xyz" for text in ("a b c", "d e f g")], "id_str string, tokens array<string>")
+    assert {tuple(r) for r in wordings.repeated_wordings(table, 3).collect()} == {("a b c", 3, 3), ("d e f g", 4, 3)}
+    shuffled = [line for line in plans[1].splitlines() if "Exchange hashpartitioning" in line]
+    assert "Window" not in plans[1]
+    assert [line for line in shuffled if "run#" in line and "row#" in line] == []
+    assert len([line for line in shuffled if "run#" in line]) == 1
