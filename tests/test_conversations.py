@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 
+from postlens.operators.graphs import components
 from postlens.operators import influence, threads
 from postlens.plans import posts as P
 from tests import brute
@@ -100,3 +101,16 @@ def test_influence_with_a_loop_a_chain_and_nobody(spark):
     table = spark.createDataFrame([(i, None, v, None, (u,), (again,) if again else None) for i, u, v, again in rows], POSTS)
     close([tuple(r) for r in influence.account_influence(table).collect()], solved(rows))
     assert influence.account_influence(table.limit(0)).count() == 0
+
+
+def test_a_small_graph_is_searched_in_one_task_a_round(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, i) for i in range(41, 60)], "a long, b long")
+    tracker, sc = spark.sparkContext.statusTracker(), spark.sparkContext
+    sc.setJobGroup("small-graph", "components of a small graph")
+    try:
+        found = {tuple(r) for r in components(links).collect()}
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert found == {(i, 0) for i in range(1, 21)} | {(i, 40) for i in range(41, 60)}
+    # The first job deals out the links; each round is a job of its own.
+    assert len(tracker.getJobIdsForGroup("small-graph")) <= 12
